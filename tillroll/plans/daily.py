@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import DEFAULT_SEED, change_on_previous, goal_factor, money, revenue_total
+from tillroll.functions.columns import DEFAULT_SEED, goal_factor, money, revenue_total
 from tillroll.operators.daily import (
     as_daily_sales,
     daily_totals,
@@ -143,19 +143,3 @@ def revenue_on_days(lines: DataFrame, days: list[str]) -> DataFrame:
     )
     return wanted.join(F.broadcast(found), "create_date", "left")
 
-
-__all__ = [
-    "change_on_previous",
-    "daily_goals",
-    "daily_report",
-    "daily_revenue_change",
-    "daily_sales",
-    "daily_sales_with_flags",
-    "daily_year_over_year",
-    "goal_factors",
-    "monthly_totals",
-    "report_days",
-    "report_page",
-    "revenue_on_days",
-    "sales_day_gaps",
-]
