@@ -143,3 +143,22 @@ def revenue_on_days(lines: DataFrame, days: list[str]) -> DataFrame:
     )
     return wanted.join(F.broadcast(found), "create_date", "left")
 
+
+
+def approx_daily_buyers(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact daily revenue with a sketch estimate of the distinct buyers.
+
+    Each task keeps one HyperLogLog sketch per day (2^lg_config_k buckets,
+    about 0.8% standard error at 14) instead of the exact set of buyers, so
+    the distinct count needs no second shuffle on (day, buyer) and the state
+    per day is bounded whatever the volume. Below a few hundred buyers the
+    sketch holds the hashes themselves and the count is exact.
+    """
+    return (
+        lines.where(F.col("create_date").isNotNull())
+        .groupBy("create_date")
+        .agg(
+            money(revenue_total("unit_price")).alias("sum_amount"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", lg_config_k)).alias("approx_buyers"),
+        )
+    )

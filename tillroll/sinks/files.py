@@ -61,6 +61,32 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def write_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Durably record ``name`` as an empty file in ``folder`` (created when missing)."""
+    hadoop_path, fs = _filesystem(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(hadoop_path, True).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> set[str]:
+    """Names recorded with write_marker in ``folder``; empty when the folder is missing."""
+    hadoop_path, fs = _filesystem(spark, folder)
+    if not fs.exists(hadoop_path):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isFile()}
+
+
 def _day_path(path: str, day) -> str:
     return f"{path.rstrip('/')}/create_date={day}"
 
