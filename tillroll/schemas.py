@@ -113,6 +113,15 @@ SUMMARY_KEYS = [
 
 SUMMARY_COLUMNS = SUMMARY_KEYS + ["order_num", "customer_num", "sum_amount"] + FLAG_COLUMNS
 
+SUMMARY = _struct(
+    ("create_date", DateType()),
+    *[(key, StringType()) for key in SUMMARY_KEYS[1:]],
+    ("order_num", LongType()),
+    ("customer_num", LongType()),
+    ("sum_amount", DoubleType()),
+    *_flags(),
+)
+
 GROWTH_COLUMNS = [f"{name}_diff" for name, _ in PERIODS]
 
 # Types a stored column may have in place of the declared one; the reader
@@ -169,6 +178,7 @@ __all__ = [
     "PLACE_COLUMNS",
     "SALES",
     "SALES_REPORT_COLUMNS",
+    "SUMMARY",
     "SUMMARY_COLUMNS",
     "SUMMARY_KEYS",
     "SchemaMismatch",
