@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import settings
 from tillroll.functions.columns import DEFAULT_SEED, format_day
+from tillroll.jobs.quality import reporting_day
 from tillroll.operators import daily as daily_ops
 from tillroll.plans import daily as plans
+from tillroll.plans.forecast import forecast_goals
 from tillroll.schemas import DAILY_REPORT, DAILY_REPORT_COLUMNS
 from tillroll.sinks.files import append_table, export_csv, read_csv_export, snapshot
 from tillroll.sources.tables import scan_calendar, scan_sales_lines
@@ -127,3 +129,11 @@ LOOKUP_DAYS = ["2021-06-15", "2021-06-14", "2020-06-15", "2020-06-14", "2020-06-
 def revenue_on_day(spark: SparkSession, tables_dir: str, days: list[str] | None = None) -> DataFrame:
     """Revenue of a few given days; NULL for a day without lines."""
     return plans.revenue_on_days(scan_sales_lines(spark, tables_dir), days or LOOKUP_DAYS)
+
+
+def forecast_daily_goals(
+    spark: SparkSession, tables_dir: str, origin: str | None = None, horizon_days: int = 30
+) -> DataFrame:
+    """Revenue and buyer goals for the days after the reporting day, learned from sales history."""
+    origin = origin or reporting_day(spark, tables_dir)
+    return forecast_goals(scan_sales_lines(spark, tables_dir), scan_calendar(spark, tables_dir), origin, horizon_days)
