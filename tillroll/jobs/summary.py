@@ -172,7 +172,7 @@ def summary_backfill_resume(
     tables_dir: str,
     summary_path: str | None = None,
     progress_path: str | None = None,
-    parallel_passes: int = 16,
+    parallel_passes: int = 32,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Backfill the stored summary for every calendar day, one day per pass.
@@ -196,10 +196,13 @@ def summary_backfill_resume(
     if stop_after is not None:
         todo = todo[:stop_after]
     customers = scan_customers(spark, tables_dir)
+    # Read the table's schema once; each pass adds its own day filter, which
+    # reaches the scan as a pushed-down range.
+    all_lines = scan_sales_lines(spark, tables_dir)
 
     def one_pass(start: str) -> None:
         end = _next_day(start)
-        lines = sales_in_date_range(spark, tables_dir, start, end)
+        lines = plans.in_day_range(all_lines, start, end)
         rows = plans.product_place_summary(lines, customers, plans.in_day_range(calendar, start, end), salt_buckets=1)
         rows.drop("create_date").write.mode("overwrite").parquet(f"{summary_path}/create_date={start}")
         write_marker(spark, progress_path, start)
