@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows, sql_rows
 from tests.conftest import data_dir
 from tillroll.jobs import stored, summary
-from tillroll.plans import reference_sql
+from tillroll.plans import sql_statement
 
 
 def stored_rows(spark, path):
@@ -69,7 +69,7 @@ def test_backfill_resumes_after_a_stop(spark, scratch_dir):
     assert first == 40
     # A pass that wrote its day but stopped before recording it is redone.
     df = summary.summary_backfill_resume(spark, tables_dir, summary_path=path, progress_path=progress)
-    want = sql_rows(tables_dir, reference_sql("product_place_summary"), df.columns)
+    want = sql_rows(tables_dir, sql_statement("product_place_summary"), df.columns)
     assert_same_rows(spark_rows(df), want)
 
 
@@ -79,7 +79,7 @@ def test_upsert_twice_equals_once(spark, scratch_dir):
     once = spark_rows(stored.upsert_daily_measures(spark, tables_dir, measures_path=path))
     twice = spark_rows(stored.upsert_daily_measures(spark, tables_dir, measures_path=path))
     assert_same_rows(twice, once)
-    want = sql_rows(tables_dir, reference_sql("upsert_daily_measures"), ["create_date", "sum_amount", "sum_order", "amount_div_order"])
+    want = sql_rows(tables_dir, sql_statement("upsert_daily_measures"), ["create_date", "sum_amount", "sum_order", "amount_div_order"])
     assert_same_rows(twice, want)
 
 

@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The text of ``<name>.sql`` in this package."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
