@@ -61,6 +61,12 @@ def days_touched_by_late_rows(spark: SparkSession, tables_dir: str, watermark: s
     return plans.days_touched_by_late_rows(scan_sales_orders(spark, tables_dir), watermark)
 
 
+def load_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day, lines that arrived the same day, the next day, within a week,
+    within two months and later, to size how far back a late load must restate."""
+    return plans.load_delay_profile(scan_sales_orders(spark, tables_dir))
+
+
 def profile_input_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, row count and non-null count of every column of the four input tables, as read."""
     tables = {

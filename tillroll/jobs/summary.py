@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from tillroll import settings
 from tillroll.jobs.quality import LOAD_WATERMARK, reporting_day
+from tillroll.plans import markets as market_plans
 from tillroll.plans import quality as quality_plans
 from tillroll.plans import summary as plans
 from tillroll.schemas import FLAG_COLUMNS, SUMMARY_COLUMNS
@@ -54,6 +55,20 @@ def summary_rollup_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def category_share_by_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of territory revenue this month and a year earlier."""
+    return market_plans.category_share_by_territory(
+        scan_sales_lines(spark, tables_dir), scan_customers(spark, tables_dir), scan_calendar(spark, tables_dir)
+    )
+
+
+def buyer_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and territory, buyers and those who bought again the next month."""
+    return market_plans.buyer_retention_by_month(
+        scan_sales_lines(spark, tables_dir), scan_customers(spark, tables_dir), scan_calendar(spark, tables_dir)
+    )
+
+
 def reconcile_daily_and_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day, daily revenue against the summary's revenue."""
     return plans.reconcile_daily_and_summary(

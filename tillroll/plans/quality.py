@@ -107,3 +107,30 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     return counts.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(columns)).select(
         "table_name", "column_name", "column_position", "data_type", "row_count", "non_null_count"
     )
+
+
+# Upper ends, in days after the order day, of the arrival bands of a line:
+# same day, next day, within a week, within two months; later lines fall past the last.
+DELAY_BANDS = [("same_day", 0), ("next_day", 1), ("within_week", 7), ("within_two_months", 60)]
+
+
+def load_delay_profile(lines: DataFrame) -> DataFrame:
+    """Per order day, how many lines arrived in each band of days after it.
+
+    The delay is the number of days from the order day to the day of
+    ``loaded_at``. Lines loaded before their order day are counted apart as
+    ``early``. One grouping by day with conditional counts: Spark combines the
+    counts in each task before the shuffle, so even a day holding a third of
+    all lines moves one row per task.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.col("create_date"))
+    dated = lines.where(F.col("create_date").isNotNull()).select("create_date", delay.alias("_delay"))
+    counts = [F.count_if(F.col("_delay") < 0).alias("early")]
+    low = 0
+    for name, high in DELAY_BANDS:
+        counts.append(F.count_if(F.col("_delay").between(low, high)).alias(name))
+        low = high + 1
+    counts.append(F.count_if(F.col("_delay") >= low).alias("later"))
+    return dated.groupBy("create_date").agg(
+        F.count("*").alias("lines"), *counts, F.max("_delay").alias("max_delay_days")
+    )
