@@ -1,4 +1,4 @@
-"""Territory views and the load-delay profile on small rows built here, with
+"""Territory views, buyer acquisition and the load-delay profile on small rows built here, with
 odd rows (NULL buyers and days, a buyer listed twice, a gap month, a line
 loaded before its order day), checked against a brute-force count in Python."""
 
@@ -9,6 +9,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from tests.compare import assert_same_rows, spark_rows
+from tillroll.plans.buyers import new_and_returning_buyers
 from tillroll.plans.markets import buyer_retention_by_month, category_share_by_territory
 from tillroll.plans.quality import load_delay_profile
 from tillroll.schemas import CALENDAR, CUSTOMERS, SALES
@@ -132,3 +133,28 @@ def test_load_delay_profile_bands(spark):
     )
     got = load_delay_profile(lines)
     assert_same_rows(spark_rows(got), [(day, 9, 2, 1, 1, 2, 2, 1, 61)])
+
+
+def test_new_buyers_are_counted_on_their_first_order_day_only(spark):
+    days = [D(2021, 6, 1), D(2021, 6, 2), D(2021, 6, 3)]
+    lines = spark.createDataFrame(
+        [
+            _line(1, D(2021, 5, 1), 10, "a", "1"),  # first seen before the calendar starts
+            _line(2, days[0], 10, "a", "2"),
+            _line(3, days[0], 20, "a", "3"),
+            _line(4, days[0], 20, "a", "4"),  # a second line on the first day
+            _line(5, days[1], 20, "a", "5"),
+            _line(6, days[1], 30, "a", None),  # first day with no price
+            _line(7, days[1], None, "a", "7"),  # no buyer: revenue only
+            _line(8, None, 40, "a", "8"),  # no order day
+            _line(9, days[2], 40, "a", "9"),
+        ],
+        SALES,
+    )
+    got = new_and_returning_buyers(lines, _calendar(spark, days, []))
+    expected = [
+        (days[0], 9.0, 2, 1, 1, 7.0),
+        (days[1], 12.0, 2, 1, 1, 0.0),
+        (days[2], 9.0, 1, 1, 0, 9.0),
+    ]
+    assert_same_rows(spark_rows(got), expected)

@@ -13,6 +13,7 @@ from tillroll.functions.columns import DEFAULT_SEED, format_day
 from tillroll.jobs.quality import reporting_day
 from tillroll.operators import daily as daily_ops
 from tillroll.plans import daily as plans
+from tillroll.plans.buyers import new_and_returning_buyers as new_and_returning_buyers_plan
 from tillroll.plans.forecast import forecast_goals
 from tillroll.schemas import DAILY_REPORT, DAILY_REPORT_COLUMNS
 from tillroll.sinks.files import append_table, export_csv, read_csv_export, snapshot
@@ -24,6 +25,11 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.daily_sales(scan_sales_lines(spark, tables_dir))
 
 
+def new_and_returning_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day, first-time and returning buyers and the first-timers' revenue."""
+    return new_and_returning_buyers_plan(scan_sales_lines(spark, tables_dir), scan_calendar(spark, tables_dir))
+
+
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact line revenue per order day."""
     return daily_ops.daily_revenue(scan_sales_lines(spark, tables_dir))
