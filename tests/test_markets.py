@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from tests.compare import assert_same_rows, spark_rows
 from tillroll.plans.buyers import new_and_returning_buyers
-from tillroll.plans.markets import buyer_retention_by_month, category_share_by_territory
+from tillroll.plans.markets import buyer_retention_by_month, category_share_by_territory, product_year_over_year
 from tillroll.plans.quality import load_delay_profile
 from tillroll.schemas import CALENDAR, CUSTOMERS, SALES
 
@@ -158,3 +158,30 @@ def test_new_buyers_are_counted_on_their_first_order_day_only(spark):
         (days[2], 9.0, 1, 1, 0, 9.0),
     ]
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_product_year_over_year_ranks_within_each_category(spark):
+    month = [D(2021, 6, 1)]
+    prior = [D(2020, 6, 1)]
+    rows = [
+        ("bikes", "road", month[0], "50"),
+        ("bikes", "road", prior[0], "25"),
+        ("bikes", "city", month[0], "50"),  # ties with road: ranked by name
+        ("bikes", "kids", prior[0], "40"),  # sold only a year earlier
+        ("bikes", None, month[0], "99"),  # no product
+        ("helmets", "open", month[0], None),  # no price
+        ("helmets", "open", D(2021, 5, 1), "7"),  # in neither period
+    ]
+    lines = spark.createDataFrame(
+        [(i, day, 1, product, "sub", category, Decimal(p) if p else None, T(2021, 6, 2))
+         for i, (category, product, day, p) in enumerate(rows)],
+        SALES,
+    )
+    got = product_year_over_year(lines, _calendar(spark, month + prior, month))
+    expected = [
+        ("bikes", "city", 50.0, 0.0, None, 1, 3),
+        ("bikes", "road", 50.0, 25.0, 1.0, 2, 2),
+        ("bikes", "kids", 0.0, 40.0, -1.0, 3, 1),
+        ("helmets", "open", 0.0, 0.0, None, 1, 1),
+    ]
+    assert_same_rows(spark_rows(got), expected)

@@ -69,6 +69,11 @@ def buyer_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def product_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, this month's revenue against the days 365 days earlier, with ranks."""
+    return market_plans.product_year_over_year(scan_sales_lines(spark, tables_dir), scan_calendar(spark, tables_dir))
+
+
 def reconcile_daily_and_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day, daily revenue against the summary's revenue."""
     return plans.reconcile_daily_and_summary(

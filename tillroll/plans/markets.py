@@ -1,10 +1,11 @@
-"""Territory views of the sales: what each territory buys and whether its buyers return.
+"""Territory and product views of the sales: what each territory and product
+sells against a year earlier, and whether buyers return.
 
-Both plans first reduce the sales lines per buyer (one row per buyer and
-category, or per buyer and month) and only then join the customer register
-on the buyer's key. The reduction is a partial aggregation, combined in each
-task before any shuffle, so the wholesale account's lines shrink to a handful
-of rows and the key join is never skewed by it.
+The territory plans first reduce the sales lines per buyer (one row per
+buyer and category, or per buyer and month) and only then join the customer
+register on the buyer's key. The reduction is a partial aggregation,
+combined in each task before any shuffle, so the wholesale account's lines
+shrink to a handful of rows and the key join is never skewed by it.
 """
 
 from __future__ import annotations
@@ -108,3 +109,43 @@ def buyer_retention_by_month(lines: DataFrame, customers: DataFrame, calendar: D
         "retained_buyers",
         safe_ratio(F.col("retained_buyers"), F.col("buyers")).alias("retention_rate"),
     )
+
+
+def product_year_over_year(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per product, revenue over the current month next to its revenue over the
+    days exactly 365 days earlier, the growth, and the product's revenue rank
+    within its category in each period.
+
+    Lines without a product or category are left out; a product with lines in
+    only one period gets 0 in the other, and growth is NULL when the earlier
+    revenue is 0. Ties in revenue rank by product name. The period days come
+    from the calendar, one row per day, and are broadcast; the lines are
+    grouped once with both periods' totals side by side, and the rank windows
+    run over one row per product.
+    """
+    month = calendar.where(F.col("is_current_month") == 1).select("create_date")
+    period_days = month.select("create_date", F.lit(True).alias("_current")).unionByName(
+        month.select(F.date_sub("create_date", PRIOR_YEAR_DAYS).alias("create_date"), F.lit(False).alias("_current"))
+    )
+    kept = lines.where(F.col("english_product_name").isNotNull() & F.col("cplb_zw").isNotNull())
+    dated = kept.join(F.broadcast(period_days), "create_date", "inner")
+    price = F.col("unit_price")
+    zero = F.lit(0).cast("decimal(28,4)")
+    totals = dated.groupBy("cplb_zw", F.col("english_product_name").alias("product_name")).agg(
+        F.coalesce(F.sum(F.when(F.col("_current"), price)), zero).alias("amount"),
+        F.coalesce(F.sum(F.when(~F.col("_current"), price)), zero).alias("prior"),
+    )
+
+    def rank(measure: str):
+        order = Window.partitionBy("cplb_zw").orderBy(F.col(measure).desc(), F.col("product_name").asc())
+        return F.row_number().over(order).cast("int")
+
+    return totals.select(
+        "cplb_zw",
+        "product_name",
+        money(F.col("amount")).alias("sum_amount"),
+        money(F.col("prior")).alias("prior_sum_amount"),
+        (safe_ratio(F.col("amount"), F.col("prior")) - F.lit(1.0)).alias("growth"),
+        rank("amount").alias("product_rank"),
+        rank("prior").alias("prior_product_rank"),
+    )
