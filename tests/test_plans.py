@@ -1,9 +1,11 @@
 """Physical plans: day filters reach the Parquet scan, only needed columns are
-read, no Python runs per row, and windows sit above the daily aggregates."""
+read, no Python runs per row, windows sit above the daily aggregates, and
+joins to the customer register see lines already reduced per buyer."""
 
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -65,3 +67,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = daily.daily_sales(spark, tables_dir)
     shuffled = daily_sales_plan(scan_sales_lines(spark, tables_dir).repartition(7, F.rand(3)))
     assert sorted(base.collect()) == sorted(shuffled.collect())
+
+
+def test_register_joins_see_lines_reduced_per_buyer(spark):
+    tables_dir = data_dir("sf0.001")
+    per_buyer_day = re.compile(r"Keys \[2\]: \[customer_key#\d+L, create_date#\d+\]")
+    for df in [
+        periods.year_over_year_by_territory(spark, tables_dir),
+        summary.reconcile_daily_and_summary(spark, tables_dir),
+        daily.new_and_returning_buyers(spark, tables_dir),
+    ]:
+        assert per_buyer_day.search(plan_text(df))
+    share_plan = plan_text(summary.category_share_by_territory(spark, tables_dir))
+    assert re.search(r"Keys \[2\]: \[customer_key#\d+L, cplb_zw#\d+\]", share_plan)
