@@ -127,6 +127,11 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.monthly_totals(scan_sales_lines(spark, tables_dir), scan_calendar(spark, tables_dir))
 
 
+def weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, summed daily buyers and spend per buyer per Monday-to-Sunday week."""
+    return plans.weekly_totals(scan_sales_lines(spark, tables_dir), scan_calendar(spark, tables_dir))
+
+
 # The reporting day, the day before, and both shifted back 365 days, plus an
 # outage day of the previous year.
 LOOKUP_DAYS = ["2021-06-15", "2021-06-14", "2020-06-15", "2020-06-14", "2020-06-10"]

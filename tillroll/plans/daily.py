@@ -6,7 +6,7 @@ writing happen in ``tillroll.jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import DEFAULT_SEED, goal_factor, money, revenue_total
@@ -112,16 +112,26 @@ def daily_year_over_year(lines: DataFrame, calendar: DataFrame, offset_days: int
 
 def monthly_totals(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Revenue, summed daily buyers and spend per buyer per calendar month with sales."""
-    days = report_days(lines, calendar)
+    return _totals_by(report_days(lines, calendar), "sales_month", F.date_format("create_date", "yyyy-MM"))
+
+
+def weekly_totals(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Revenue, summed daily buyers and spend per buyer per week (Monday to Sunday)
+    with sales, keyed by the week's Monday."""
+    return _totals_by(report_days(lines, calendar), "week_start", F.date_trunc("week", "create_date").cast("date"))
+
+
+def _totals_by(days: DataFrame, name: str, period: Column) -> DataFrame:
+    """Day totals summed per period ``name`` of each day: one row per day goes in."""
     return (
-        days.groupBy(F.date_format("create_date", "yyyy-MM").alias("sales_month"))
+        days.groupBy(period.alias(name))
         .agg(
             F.sum("amount").alias("amount"),
             F.sum("buyers").alias("sum_order"),
             F.count("*").alias("days_with_sales"),
         )
         .select(
-            "sales_month",
+            name,
             money(F.col("amount")).alias("sum_amount"),
             "sum_order",
             F.try_divide(money(F.col("amount")), F.col("sum_order").cast("double")).alias("amount_div_order"),
