@@ -9,10 +9,13 @@ document against the original implementation.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column
@@ -93,6 +96,17 @@ def read_model(content: bytes) -> PieceModel:
     )
 
 
+def word_pattern(model: PieceModel) -> str:
+    """What can be encoded on its own: a word with the spaces before it.
+
+    Where no piece has a space after another character, no merge crosses from
+    a word into the next space. Otherwise a text is one such unit.
+    """
+    if any(SPACE in piece.lstrip(SPACE) for piece in model.pieces):
+        return "(?s).+"
+    return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """The same encoder and decoder as a ``tokenizers`` pipeline."""
     if model.model_type not in (UNIGRAM, BPE):
@@ -127,12 +141,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(SPACE))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
-    # Where no piece has a space after another character, no merge crosses
-    # from a word into the next space, and words can be encoded apart.
-    if not any(SPACE in piece.lstrip(SPACE) for piece in model.pieces):
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(
-            Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated"
-        )
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(word_pattern(model)), "isolated")
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
         + [decoders.Strip(" ", 1, 0)] * model.dummy_prefix
@@ -140,22 +149,72 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
-def encode_text(text: Column, model_path: str, batch_chars: int = 4_000_000) -> Column:
+class WordEncoder:
+    """Encodes batches of texts, each distinct word once.
+
+    Words go to ``tokenizers`` in batches, which it encodes on several
+    threads, and to the original implementation for comparison. Up to
+    ``max_words`` encoded words are remembered between batches.
+    """
+
+    def __init__(self, content: bytes, max_words: int = 300_000) -> None:
+        model = read_model(content)
+        self.tokenizer = build_tokenizer(model)
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.word = re.compile(word_pattern(model))
+        self.dummy_prefix = model.dummy_prefix
+        self.max_words = max_words
+        self.known: dict[str, list[int]] = {}
+        self.unlike: set[str] = set()
+        self.bare = Tokenizer(self.tokenizer.model)
+
+    def _learn(self, words: list[str]) -> None:
+        own = [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
+        plain = [w.removeprefix(SPACE) if self.dummy_prefix else w for w in words]
+        other = self.original.encode([w.replace(SPACE, " ") for w in plain], num_threads=1)
+        for word, text, ids, same in zip(words, plain, own, other, strict=True):
+            self.known[word] = ids
+            # The original adds its prefix to text only, so a lone space says nothing.
+            if text and ids != same:
+                self.unlike.add(word)
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Piece ids of each text, and whether the original agrees on its words."""
+        normalise = self.tokenizer.normalizer.normalize_str
+        # The dummy prefix goes before text only.
+        words = [self.word.findall(normalise(text)) if text else [] for text in texts]
+        if len(self.known) > self.max_words:
+            self.known, self.unlike = {}, set()
+        new = set().union(*words).difference(self.known)
+        if new:
+            self._learn(list(new))
+        ids = [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in words]
+        return ids, [self.unlike.isdisjoint(own) for own in words]
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+
+def encode_text(
+    text: Column, model_path: str, batch_chars: int = 1_000_000, threads: int = 2
+) -> Column:
     """Piece ids of each text, with what decoding and the original say.
 
     Returns a struct: ``ids``; ``round_trip``, whether the ids decode to the
     text again; ``parity``, whether the original implementation gives the
-    same ids. Null counts as the empty text. The model file is read where
-    the plan is built and travels with the tasks. Texts are encoded in
-    batches of about ``batch_chars`` characters, a longer text alone.
+    same ids for every word. Null counts as the empty text. The model file is
+    read where the plan is built and travels with the tasks. Texts are encoded
+    in batches of about ``batch_chars`` characters, a longer text alone, by
+    ``threads`` threads in each Python worker.
     """
     with open(model_path, "rb") as file:
         content = file.read()
 
     @F.pandas_udf("ids array<int>, round_trip boolean, parity boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = build_tokenizer(read_model(content))
-        original = sentencepiece.SentencePieceProcessor(model_proto=content)
+        # Read when the library starts its threads; by default it takes all cores.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        encoder = WordEncoder(content)
         for batch in batches:
             texts = [text or "" for text in batch]
             rows, start = [], 0
@@ -164,20 +223,11 @@ def encode_text(text: Column, model_path: str, batch_chars: int = 4_000_000) ->
                 while end < len(texts) and chars + len(texts[end]) <= batch_chars:
                     chars, end = chars + len(texts[end]), end + 1
                 part, start = texts[start:end], end
-                # The dummy prefix goes before text only.
-                ids = [
-                    e.ids if text else []
-                    for e, text in zip(
-                        tokenizer.encode_batch_fast(part, add_special_tokens=False),
-                        part,
-                        strict=True,
-                    )
-                ]
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
-                same = original.encode(part, num_threads=1)
+                ids, parity = encoder.encode(part)
+                back = encoder.decode(ids)
                 rows += [
-                    (own, again == text, own == other)
-                    for own, again, text, other in zip(ids, back, part, same, strict=True)
+                    (np.array(own, dtype=np.int32), again == text, same)
+                    for own, again, text, same in zip(ids, back, part, parity, strict=True)
                 ]
             yield pd.DataFrame(rows, columns=["ids", "round_trip", "parity"])
 
