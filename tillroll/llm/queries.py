@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import learning, quality, secret_scan, sentence_pieces, toxicity
+from tillroll.llm import (
+    language_model,
+    learning,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    toxicity,
+)
 
 # Labelled documents per class from which the classifiers learn.
 QUALITY_SAMPLE = 1500
@@ -79,6 +86,18 @@ def document_pieces(
     )
 
 
+def document_likelihood(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Log10 probability of every document; fold 2 of 7 is never learned from."""
+    model_path = model_path or sentence_pieces.default_model_path()
+    held_out = learning.fold(F.col("doc_id"), 7) == 2
+    scored = language_model.score_documents(
+        _table(spark, tables_dir, "documents"), ~held_out, model_path
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def _scored(documents: DataFrame, held_out, score) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

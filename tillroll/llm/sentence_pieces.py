@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -153,46 +153,55 @@ class WordEncoder:
     """Encodes batches of texts, each distinct word once.
 
     Words go to ``tokenizers`` in batches, which it encodes on several
-    threads, and to the original implementation for comparison. Up to
-    ``max_words`` encoded words are remembered between batches.
+    threads, and to the original implementation for comparison. The first
+    ``max_words`` words met stay known between batches; frequent words are
+    among them.
     """
 
-    def __init__(self, content: bytes, max_words: int = 300_000) -> None:
+    def __init__(self, content: bytes, max_words: int = 200_000) -> None:
         model = read_model(content)
         self.tokenizer = build_tokenizer(model)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.word = re.compile(word_pattern(model))
         self.dummy_prefix = model.dummy_prefix
         self.max_words = max_words
-        self.known: dict[str, list[int]] = {}
-        self.unlike: set[str] = set()
+        # Ids are kept as the bytes of 32-bit integers.
+        self.known: dict[str, bytes] = {}
         self.bare = Tokenizer(self.tokenizer.model)
 
-    def _learn(self, words: list[str]) -> None:
-        own = [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
+    def segment(self, words: list[str]) -> list[list[int]]:
+        """Piece ids of words that carry their leading space mark already."""
+        return [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[dict[str, bytes], set[str]]:
+        """Ids of each word, and the words that the original encodes otherwise."""
+        own = self.segment(words)
         plain = [w.removeprefix(SPACE) if self.dummy_prefix else w for w in words]
         other = self.original.encode([w.replace(SPACE, " ") for w in plain], num_threads=1)
-        for word, text, ids, same in zip(words, plain, own, other, strict=True):
-            self.known[word] = ids
+        ids, unlike = {}, set()
+        for word, text, encoded, same in zip(words, plain, own, other, strict=True):
+            ids[word] = array("i", encoded).tobytes()
             # The original adds its prefix to text only, so a lone space says nothing.
-            if text and ids != same:
-                self.unlike.add(word)
+            if text and array("i", same).tobytes() != ids[word]:
+                unlike.add(word)
+        return ids, unlike
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Piece ids of each text, and whether the original agrees on its words."""
         normalise = self.tokenizer.normalizer.normalize_str
         # The dummy prefix goes before text only.
         words = [self.word.findall(normalise(text)) if text else [] for text in texts]
-        if len(self.known) > self.max_words:
-            self.known, self.unlike = {}, set()
-        new = set().union(*words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        ids = [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in words]
-        return ids, [self.unlike.isdisjoint(own) for own in words]
+        distinct = set().union(*words)
+        fresh, unlike = self._encode_words(list(distinct.difference(self.known)))
+        if len(self.known) < self.max_words:
+            # A word with another encoding is compared again in each batch.
+            self.known |= {w: ids for w, ids in fresh.items() if w not in unlike}
+        table = {word: self.known.get(word) or fresh[word] for word in distinct}
+        ids = [np.frombuffer(b"".join(map(table.__getitem__, own)), np.int32) for own in words]
+        return ids, [unlike.isdisjoint(own) for own in words]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
 
 
 def encode_text(
@@ -226,7 +235,7 @@ def encode_text(
                 ids, parity = encoder.encode(part)
                 back = encoder.decode(ids)
                 rows += [
-                    (np.array(own, dtype=np.int32), again == text, same)
+                    (own, again == text, same)
                     for own, again, text, same in zip(ids, back, part, parity, strict=True)
                 ]
             yield pd.DataFrame(rows, columns=["ids", "round_trip", "parity"])
