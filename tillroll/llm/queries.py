@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    gram_join,
     language_model,
     learning,
     quality,
@@ -101,3 +102,8 @@ def document_likelihood(
 def _scored(documents: DataFrame, held_out, score) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents sharing 85 in 100 of their four-word sequences."""
+    return gram_join.gram_components(_table(spark, tables_dir, "documents"), 4, 85)
