@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import text_slices
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import written
 
@@ -42,7 +43,7 @@ def gram_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     """
     split = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
     flat = np.fromiter((w for own in split for w in own), object, sum(map(len, split)))
-    hashes = pd.util.hash_array(flat) if len(flat) else np.empty(0, np.uint64)
+    hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
     sets, start = [], 0
     for own in split:
         part = hashes[start : start + len(own)]
@@ -57,17 +58,8 @@ def gram_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return sets
 
 
-def _parts(batch: pa.RecordBatch, chars: int = 4_000_000) -> Iterator[list[list]]:
-    """The batch's columns in slices of about ``chars`` characters."""
-    columns = [column.to_pylist() for column in batch.columns]
-    start = size = 0
-    for end, text in enumerate(columns[-1]):
-        size += len(text or "")
-        if size >= chars:
-            yield [column[start : end + 1] for column in columns]
-            start, size = end + 1, 0
-    if start < len(columns[-1]):
-        yield [column[start:] for column in columns]
+def _digest(grams: np.ndarray) -> bytes:
+    return blake2b(grams, digest_size=16).digest()
 
 
 def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +70,12 @@ def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nda
     """
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (texts,) in _parts(batch, 16_000_000):
-                grams, n = np.unique(np.concatenate(gram_sets(texts, words)), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[n > 3]), pa.array(n[n > 3])], ["gram", "n"]
-                )
+        for part in text_slices(batches, 16_000_000):
+            sets = gram_sets(part.column(0).to_pylist(), words)
+            grams, n = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[n > 3]), pa.array(n[n > 3])], ["gram", "n"]
+            )
 
     rows = (
         documents.select("text")
@@ -104,26 +96,25 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
     grams, counts = frequent_grams(documents, words)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, texts in _parts(batch):
-                sets = gram_sets(texts, words)
-                first = []
-                for own in sets:
-                    keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                    if len(grams):
-                        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                        often = np.where(grams[at] == own, counts[at], 0)
-                        own = own[np.argsort(often, kind="stable")]
-                    first.append(own[:keep])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids, pa.int64()),
-                        pa.array([len(own) for own in sets], pa.int64()),
-                        pa.array([blake2b(own, digest_size=16).digest() for own in sets]),
-                        pa.array(first, pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "n", "content", "first"],
-                )
+        for part in text_slices(batches, 4_000_000):
+            sets = gram_sets(part.column(1).to_pylist(), words)
+            first = []
+            for own in sets:
+                keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                if len(grams):
+                    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+                    often = np.where(grams[at] == own, counts[at], 0)
+                    own = own[np.argsort(often, kind="stable")]
+                first.append(own[:keep])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0),
+                    pa.array([len(own) for own in sets], pa.int64()),
+                    pa.array([_digest(own) for own in sets]),
+                    pa.array(first, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n", "content", "first"],
+            )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         prefixes, "doc_id long, n long, content binary, first array<long>"
@@ -131,48 +122,56 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, a_n, b_n) whose sets are similar enough.
+    """Those of ``pairs`` (a, b) whose sets are similar enough.
 
     Overlaps are counted per fragment of the n-gram order and then summed.
+    Where a doc_id has several texts, each counts for itself.
     """
+    pairs = pairs.select("a", "b").distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
-        for batch in batches:
-            for ids, texts in _parts(batch):
-                rows = [
-                    (doc_id, number, part)
-                    for doc_id, own in zip(ids, gram_sets(texts, words), strict=True)
-                    for number, part in enumerate(np.split(own, np.searchsorted(own, bounds)))
-                    if len(part)
-                ]
-                if rows:
-                    columns = list(zip(*rows, strict=True))
-                    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                        ["doc_id", "fragment", "grams"],
-                    )
+        for part in text_slices(batches, 4_000_000):
+            ids, texts = (column.to_pylist() for column in part.columns)
+            rows = [
+                (doc_id, int.from_bytes(_digest(own)[:8], "little", signed=True), len(own), number, piece)
+                for doc_id, own in zip(ids, gram_sets(texts, words), strict=True)
+                for number, piece in enumerate(np.split(own, np.searchsorted(own, bounds)))
+                if len(piece)
+            ]
+            if rows:
+                columns = list(zip(*rows, strict=True))
+                kinds = (*[pa.int64()] * 3, pa.int32(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
+                    ["doc_id", "text", "n", "fragment", "grams"],
+                )
 
     cut = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(fragments, "doc_id long, fragment int, grams array<long>")
+        .mapInArrow(fragments, "doc_id long, text long, n long, fragment int, grams array<long>")
     )
     cut = written(cut, "gram-fragments")
-    left = cut.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("a_grams"))
-    right = cut.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("b_grams"))
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    common = F.sum("shared")
+    left, right = (
+        cut.select("fragment", *(F.col(c).alias(f"{side}_{c}") for c in ("text", "n", "grams")))
+        .withColumn(side, cut.doc_id)
+        for side in ("a", "b")
+    )
+    texts = ["a", "b", "a_text", "b_text", "a_n", "b_n"]
+    common, sizes = F.col("common"), F.col("a_n") + F.col("b_n")
     return (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
-        .select("a", "b", "a_n", "b_n", shared.alias("shared"))
-        .groupBy("a", "b", "a_n", "b_n")
-        .agg(common.alias("common"))
-        .where(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common")))
+        .select(*texts, "fragment", F.size(F.array_intersect("a_grams", "b_grams")).alias("m"))
+        .groupBy(*texts, "fragment")  # repeated rows count once
+        .agg(F.max("m").alias("m"))
+        .groupBy(*texts)
+        .agg(F.sum("m").alias("common"))
+        .where(100 * common >= percent * (sizes - common))
         .select("a", "b")
+        .distinct()
     )
 
 
@@ -182,7 +181,7 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Two texts link when their n-gram sets have a Jaccard similarity of at
     least ``percent`` hundredths; ``component_id`` is the smallest doc_id
     reachable by links. Null and empty texts link with nothing. Rows sharing
-    a doc_id count as one document; a row without doc_id links with nothing
+    a doc_id count as one document with several texts; a row without doc_id links with nothing
     and has no component.
     """
     sets = written(gram_prefixes(documents, words, percent), "gram-prefixes")
@@ -191,14 +190,14 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     copies = usable.select("content", F.col("doc_id").alias("b")).join(classes, "content")
     copies = copies.select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
-    entries = (
-        usable.join(classes, ["content", "doc_id"], "left_semi")
-        .dropDuplicates(["content", "doc_id"])
-        .select("doc_id", "n", F.explode("first").alias("gram"))
-    )
+    own = usable.join(classes, ["content", "doc_id"], "left_semi")
+    own = own.dropDuplicates(["content", "doc_id"])
+    # Most n-grams occur in one document only: narrow rows find the others.
+    entries = own.select("doc_id", F.explode("first").alias("gram"))
     met = entries.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    met = met.where("hub <> last")
-    entries = written(entries.join(met, "gram").drop("last"), "shared-grams")
+    met = met.where("hub <> last").drop("last")
+    sizes = own.select("doc_id", "n").distinct()
+    entries = written(entries.join(met, "gram").join(sizes, "doc_id"), "shared-grams")
 
     def candidates(joined: DataFrame) -> DataFrame:
         """Pairs that share enough first n-grams to be similar at all."""
@@ -206,23 +205,16 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
         need = F.ceil(F.lit(percent) * (F.col("a_n") + F.col("b_n")) / (100 + percent))
         close = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
         counted = joined.where(close).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("m"))
-        return counted.where(F.col("m") >= need - size + 1).drop("m")
+        return counted.where(F.col("m") >= need - size + 1)
 
     # One partner each: the smallest document with the same n-gram, and of
     # these the one met most often.
-    own = entries.select(F.col("doc_id").alias("b"), F.col("n").alias("b_n"), "gram", "hub")
-    hubs = entries.where("doc_id = hub").select(
-        "gram", F.col("doc_id").alias("a"), F.col("n").alias("a_n")
-    )
-    stars = (
-        own.where("b <> hub")
-        .join(hubs.dropDuplicates(["gram"]), "gram")
-        .groupBy("b", "b_n", "a", "a_n")
-        .agg(F.count("*").alias("m"))
-        .groupBy("b", "b_n")
-        .agg(F.max_by(F.struct("a", "a_n"), F.struct("m", -F.col("a"))).alias("best"))
-        .select(F.col("best.a").alias("a"), "b", F.col("best.a_n").alias("a_n"), "b_n")
+    hubs = sizes.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"))
+    stars = entries.select(
+        F.col("hub").alias("a"), F.col("doc_id").alias("b"), F.col("n").alias("b_n")
     )
+    stars = candidates(stars.where("a <> b").join(hubs, "a")).groupBy("b")
+    stars = stars.agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a"))
     links = copies.unionAll(
         similar_pairs(written(stars, "gram-pairs"), documents, words, percent)
     )

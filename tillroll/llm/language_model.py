@@ -28,8 +28,9 @@ from tillroll.llm import sentence_pieces
 from tillroll.llm.storage import written
 
 LOG_10 = log(10)
-# Words that travel with the tasks: at most so many, none longer than this.
-FREQUENT_WORDS = 50_000
+# Words that travel with the tasks: those that make up at least one in so many
+# of all words, so there can't be more of them, and none longer than this.
+FREQUENT_SHARE = 500_000
 FREQUENT_BYTES = 64
 
 
@@ -163,7 +164,9 @@ def score_documents(documents: DataFrame, training: Column, model_path: str) ->
     counts = written(count_words(documents, training), "word-counts")
     texts = documents.where(training).count()
     total = counts.agg(
-        F.coalesce(F.sum("trained"), F.lit(0)), F.count(F.when(F.col("trained") > 0, 1))
+        F.coalesce(F.sum("trained"), F.lit(0)),
+        F.count(F.when(F.col("trained") > 0, 1)),
+        F.coalesce(F.sum("total"), F.lit(0)),
     ).first()
     train_tokens, distinct = total[0] + texts, total[1] + (texts > 0)
     lattice = fit_lattice(counts, texts, model_path)
@@ -175,8 +178,7 @@ def score_documents(documents: DataFrame, training: Column, model_path: str) ->
     frequent = {
         bytes(row["word"]): (row["trained"], lattice.word(bytes(row["word"])))
         for row in counts.where(F.length("word") <= FREQUENT_BYTES)
-        .orderBy(F.desc("total"), "word")
-        .limit(FREQUENT_WORDS)
+        .where(F.col("total") >= total[2] / FREQUENT_SHARE)
         .collect()
     }
     names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "counts", "score"]

@@ -79,12 +79,8 @@ def document_pieces(
 ) -> DataFrame:
     """Every document as piece ids, decoded again and held against the original."""
     model_path = model_path or sentence_pieces.default_model_path()
-    encoded = _table(spark, tables_dir, "documents").select(
-        "doc_id", sentence_pieces.encode_text(F.col("text"), model_path).alias("e")
-    )
-    return encoded.select(
-        "doc_id", F.size("e.ids").alias("n_pieces"), "e.ids", "e.round_trip", "e.parity"
-    )
+    encoded = sentence_pieces.encode_documents(_table(spark, tables_dir, "documents"), model_path)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "round_trip", "parity")
 
 
 def document_likelihood(

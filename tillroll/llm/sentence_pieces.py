@@ -2,7 +2,7 @@
 
 The model file is a protocol buffer. Its pieces, scores and normaliser
 settings are read here and rebuilt as a ``tokenizers`` pipeline, whose
-batches are encoded by several threads. ``encode_text`` can hold every
+batches are encoded by several threads. ``encode_documents`` holds every
 document against the original implementation.
 """
 
@@ -16,12 +16,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from tillroll.llm.batches import text_slices
+
 SPACE = "▁"
 # Values of the model file's enumerations.
 UNIGRAM, BPE = 1, 2
@@ -204,40 +206,36 @@ class WordEncoder:
         return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
 
 
-def encode_text(
-    text: Column, model_path: str, batch_chars: int = 1_000_000, threads: int = 2
-) -> Column:
+def encode_documents(
+    documents: DataFrame, model_path: str, batch_chars: int = 1_000_000, threads: int = 2
+) -> DataFrame:
     """Piece ids of each text, with what decoding and the original say.
 
-    Returns a struct: ``ids``; ``round_trip``, whether the ids decode to the
-    text again; ``parity``, whether the original implementation gives the
-    same ids for every word. Null counts as the empty text. The model file is
-    read where the plan is built and travels with the tasks. Texts are encoded
-    in batches of about ``batch_chars`` characters, a longer text alone, by
-    ``threads`` threads in each Python worker.
+    One row per row: doc_id; ``ids``; ``round_trip``, whether the ids decode
+    to the text again; ``parity``, whether the original implementation gives
+    the same ids for every word. Null counts as the empty text. The model
+    file is read where the plan is built and travels with the tasks. Texts
+    are encoded in batches of about ``batch_chars`` characters, a longer text
+    alone, by ``threads`` threads in each Python worker.
     """
     with open(model_path, "rb") as file:
         content = file.read()
 
-    @F.pandas_udf("ids array<int>, round_trip boolean, parity boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Read when the library starts its threads; by default it takes all cores.
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         encoder = WordEncoder(content)
-        for batch in batches:
-            texts = [text or "" for text in batch]
-            rows, start = [], 0
-            while start < len(texts):
-                end, chars = start + 1, len(texts[start])
-                while end < len(texts) and chars + len(texts[end]) <= batch_chars:
-                    chars, end = chars + len(texts[end]), end + 1
-                part, start = texts[start:end], end
-                ids, parity = encoder.encode(part)
-                back = encoder.decode(ids)
-                rows += [
-                    (own, again == text, same)
-                    for own, again, text, same in zip(ids, back, part, parity, strict=True)
-                ]
-            yield pd.DataFrame(rows, columns=["ids", "round_trip", "parity"])
-
-    return encode(text)
+        for part in text_slices(batches, batch_chars):
+            texts = [text or "" for text in part.column(1).to_pylist()]
+            ids, parity = encoder.encode(texts)
+            same = [a == b for a, b in zip(encoder.decode(ids), texts, strict=True)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), lists, pa.array(same), pa.array(parity)],
+                ["doc_id", "ids", "round_trip", "parity"],
+            )
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids array<int>, round_trip boolean, parity boolean"
+    )
