@@ -155,8 +155,11 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     )
     cut = written(cut, "gram-fragments")
     left, right = (
-        cut.select("fragment", *(F.col(c).alias(f"{side}_{c}") for c in ("text", "n", "grams")))
-        .withColumn(side, cut.doc_id)
+        cut.select(
+            "fragment",
+            F.col("doc_id").alias(side),
+            *(F.col(c).alias(f"{side}_{c}") for c in ("text", "n", "grams")),
+        )
         for side in ("a", "b")
     )
     texts = ["a", "b", "a_text", "b_text", "a_n", "b_n"]

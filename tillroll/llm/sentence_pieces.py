@@ -14,6 +14,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,7 @@ class WordEncoder:
     among them.
     """
 
-    def __init__(self, content: bytes, max_words: int = 200_000) -> None:
+    def __init__(self, content: bytes, max_words: int = 500_000) -> None:
         model = read_model(content)
         self.tokenizer = build_tokenizer(model)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -206,6 +207,12 @@ class WordEncoder:
         return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def _encoder(content: bytes) -> WordEncoder:
+    """One encoder per Python worker, so its tasks share the known words."""
+    return WordEncoder(content)
+
+
 def encode_documents(
     documents: DataFrame, model_path: str, batch_chars: int = 1_000_000, threads: int = 2
 ) -> DataFrame:
@@ -224,7 +231,7 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Read when the library starts its threads; by default it takes all cores.
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        encoder = WordEncoder(content)
+        encoder = _encoder(content)
         for part in text_slices(batches, batch_chars):
             texts = [text or "" for text in part.column(1).to_pylist()]
             ids, parity = encoder.encode(texts)
