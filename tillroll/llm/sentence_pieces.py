@@ -194,13 +194,15 @@ class WordEncoder:
         normalise = self.tokenizer.normalizer.normalize_str
         # The dummy prefix goes before text only.
         words = [self.word.findall(normalise(text)) if text else [] for text in texts]
-        distinct = set().union(*words)
-        fresh, unlike = self._encode_words(list(distinct.difference(self.known)))
-        if len(self.known) < self.max_words:
-            # A word with another encoding is compared again in each batch.
-            self.known |= {w: ids for w, ids in fresh.items() if w not in unlike}
-        table = {word: self.known.get(word) or fresh[word] for word in distinct}
-        ids = [np.frombuffer(b"".join(map(table.__getitem__, own)), np.int32) for own in words]
+        fresh, unlike = self._encode_words(list(set().union(*words).difference(self.known)))
+        self.known |= fresh
+        table = self.known.__getitem__
+        ids = [np.frombuffer(b"".join(map(table, own)), np.int32) for own in words]
+        # A word with another encoding is compared again in each batch.
+        for word in fresh if len(self.known) > self.max_words else unlike:
+            del self.known[word]
+        if not unlike:
+            return ids, [True] * len(texts)
         return ids, [unlike.isdisjoint(own) for own in words]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
