@@ -6,7 +6,7 @@ the candidate pairs. The order is then cut into fragments: each candidate
 pair's overlap is counted fragment by fragment and summed, so no task holds
 a whole long document.
 
-Texts with the same set are one class from the start. A first search links
+Texts with the same set are one class from the start. A few searches compare
 each class with one partner only; the full search afterwards leaves out
 pairs already in one component, so a large group of near copies never turns
 into all its pairs. The result is that of comparing every pair.
@@ -28,6 +28,10 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.storage import written
 
 FRAGMENTS = 8
+# Searches for one partner each before the full search.
+PARTNER_SEARCHES = 3
+# Size of the filter by which tasks pick the documents in candidate pairs.
+FILTER_BITS = 1 << 26
 # N-grams ordered by their frequency; the others count as equally rare. Any
 # choice gives the same result, a better one fewer candidates.
 ORDERED_GRAMS = 100_000
@@ -121,6 +125,23 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def id_filter(ids: DataFrame) -> bytes:
+    """One bit per possible hash of the ids: FILTER_BITS / 8 bytes, however
+    many ids there are. Other ids may pass too, seldom while most bits are 0."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    parts = (
+        ids.select(place.alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        .collect()
+    )
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part in parts:
+        own = np.frombuffer(part["bits"], np.uint8)
+        bits[(part["part"] - 1) * len(own) :][: len(own)] = own
+    return bits.tobytes()
+
+
 def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough.
 
@@ -128,29 +149,38 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     Where a doc_id has several texts, each counts for itself.
     """
     pairs = pairs.select("a", "b").distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
-    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_sets(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
-        for part in text_slices(batches, 4_000_000):
-            ids, texts = (column.to_pylist() for column in part.columns)
-            rows = [
-                (doc_id, int.from_bytes(_digest(own)[:8], "little", signed=True), len(own), number, piece)
-                for doc_id, own in zip(ids, gram_sets(texts, words), strict=True)
-                for number, piece in enumerate(np.split(own, np.searchsorted(own, bounds)))
-                if len(piece)
-            ]
-            if rows:
-                columns = list(zip(*rows, strict=True))
-                kinds = (*[pa.int64()] * 3, pa.int32(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                    ["doc_id", "text", "n", "fragment", "grams"],
-                )
+        ids, texts = (column.to_pylist() for column in part.columns)
+        rows = [
+            (doc_id, int.from_bytes(_digest(own)[:8], "little", signed=True), len(own), number, piece)
+            for doc_id, own in zip(ids, gram_sets(texts, words), strict=True)
+            for number, piece in enumerate(np.split(own, np.searchsorted(own, bounds)))
+            if len(piece)
+        ]
+        if rows:
+            columns = list(zip(*rows, strict=True))
+            kinds = (*[pa.int64()] * 3, pa.int32(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
+                ["doc_id", "text", "n", "fragment", "grams"],
+            )
+
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted, np.uint8)
+        for batch in batches:
+            place = batch.column(0).to_numpy()
+            found = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            chosen = batch.select(["doc_id", "text"]).take(pa.array(found))
+            for part in text_slices([chosen], 4_000_000):
+                yield from cut_sets(part)
 
     cut = (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .join(wanted, "doc_id", "left_semi")
+        .where("doc_id IS NOT NULL")
+        .select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"), "doc_id", "text")
         .mapInArrow(fragments, "doc_id long, text long, n long, fragment int, grams array<long>")
     )
     cut = written(cut, "gram-fragments")
@@ -197,10 +227,10 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     own = own.dropDuplicates(["content", "doc_id"])
     # Most n-grams occur in one document only: narrow rows find the others.
     entries = own.select("doc_id", F.explode("first").alias("gram"))
-    met = entries.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    met = met.where("hub <> last").drop("last")
+    met = entries.groupBy("gram").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
     sizes = own.select("doc_id", "n").distinct()
-    entries = written(entries.join(met, "gram").join(sizes, "doc_id"), "shared-grams")
+    entries = entries.join(met.where("x <> y").select("gram"), "gram").join(sizes, "doc_id")
+    entries = written(entries, "shared-grams")
 
     def candidates(joined: DataFrame) -> DataFrame:
         """Pairs that share enough first n-grams to be similar at all."""
@@ -210,38 +240,47 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
         counted = joined.where(close).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("m"))
         return counted.where(F.col("m") >= need - size + 1)
 
-    # One partner each: the smallest document with the same n-gram, and of
-    # these the one met most often.
-    hubs = sizes.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"))
-    stars = entries.select(
-        F.col("hub").alias("a"), F.col("doc_id").alias("b"), F.col("n").alias("b_n")
-    )
-    stars = candidates(stars.where("a <> b").join(hubs, "a")).groupBy("b")
-    stars = stars.agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a"))
-    links = copies.unionAll(
-        similar_pairs(written(stars, "gram-pairs"), documents, words, percent)
-    )
-    links = written(links, "gram-links")
-    groups = connected_components(links)
+    def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components so far, and the n-grams that several of them have."""
+        groups = connected_components(links)
+        placed = entries.join(groups, entries.doc_id == groups.node, "left").select(
+            "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        )
+        met = placed.groupBy("gram").agg(
+            F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")
+        )
+        return groups, written(placed.join(met.where("x <> y").drop("x", "y"), "gram"), "mixed")
+
+    columns = ("doc_id", "n", "component")
+    links = written(copies, "gram-links")
+    groups, placed = place(links)
+    for search in range(PARTNER_SEARCHES):
+        # Every document meets one per n-gram: first the one whose n-grams are
+        # most common, which the others are copies of, later any.
+        rank = F.avg("size") if search == 0 else F.xxhash64("doc_id", F.lit(search))
+        ranks = placed.groupBy(*columns).agg(rank.alias("rank"))
+        best = F.max_by(F.struct(*columns), F.struct("rank", -F.col("doc_id")))
+        hubs = placed.join(ranks.select("doc_id", "n", "rank"), ["doc_id", "n"])
+        hubs = hubs.groupBy("gram").agg(best.alias("hub"))
+        pairs = placed.join(hubs, "gram").where("component <> hub.component")
+        pairs = pairs.select(
+            F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("hub.n").alias("a_n"),
+            F.col("n").alias("b_n"),
+        )
+        pairs = candidates(pairs).groupBy("b")
+        pairs = pairs.agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a"))
+        found = similar_pairs(written(pairs, "gram-pairs"), documents, words, percent)
+        links = written(links.unionByName(found), "gram-links")
+        groups, placed = place(links)
 
     # Every other pair that could be similar, between components only.
-    placed = entries.join(groups, entries.doc_id == groups.node, "left").select(
-        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    placed = written(placed.join(mixed.where("x <> y").select("gram"), "gram"), "mixed-grams")
     left, right = (
-        placed.select(
-            "gram",
-            F.col("doc_id").alias(side),
-            F.col("n").alias(f"{side}_n"),
-            F.col("component").alias(f"{side}_component"),
-        )
-        for side in ("a", "b")
+        placed.select("gram", *(F.col(c).alias(name) for c, name in zip(columns, names)))
+        for names in (("a", "a_n", "a_component"), ("b", "b_n", "b_component"))
     )
     across = left.join(right, "gram").where("a < b AND a_component <> b_component")
-    more = similar_pairs(written(candidates(across), "gram-pairs"), documents, words, percent)
-    groups = connected_components(links.unionAll(more))
+    found = similar_pairs(written(candidates(across), "gram-pairs"), documents, words, percent)
+    groups = connected_components(links.unionByName(found))
     return sets.join(groups, sets.doc_id == groups.node, "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),

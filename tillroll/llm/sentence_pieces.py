@@ -170,40 +170,50 @@ class WordEncoder:
         self.max_words = max_words
         # Ids are kept as the bytes of 32-bit integers.
         self.known: dict[str, bytes] = {}
+        # Words have their space mark already, and keep it when decoded.
         self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.decoder = decoders.Sequence(
+            [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
+        )
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Piece ids of words that carry their leading space mark already."""
         return [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[dict[str, bytes], set[str]]:
-        """Ids of each word, and the words that the original encodes otherwise."""
+    def _encode_words(self, words: list[str]) -> tuple[dict[str, bytes], set[str], set[str]]:
+        """Ids of each word, the words that the original encodes otherwise,
+        and those that decode to something else."""
         own = self.segment(words)
-        plain = [w.removeprefix(SPACE) if self.dummy_prefix else w for w in words]
-        other = self.original.encode([w.replace(SPACE, " ") for w in plain], num_threads=1)
-        ids, unlike = {}, set()
-        for word, text, encoded, same in zip(words, plain, own, other, strict=True):
-            ids[word] = array("i", encoded).tobytes()
-            # The original adds its prefix to text only, so a lone space says nothing.
-            if text and array("i", same).tobytes() != ids[word]:
-                unlike.add(word)
-        return ids, unlike
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """Piece ids of each text, and whether the original agrees on its words."""
+        spaced = [w.replace(SPACE, " ") for w in words]
+        plain = [w.removeprefix(" ") if self.dummy_prefix else w for w in spaced]
+        other = self.original.encode(plain, num_threads=1)
+        back = self.bare.decode_batch(own, skip_special_tokens=False)
+        ids = {word: array("i", encoded).tobytes() for word, encoded in zip(words, own, strict=True)}
+        # The original adds its prefix to text only, so a lone space says nothing.
+        unlike = {w for w, t, a, b in zip(words, plain, own, other, strict=True) if t and a != b}
+        return ids, unlike, {w for w, a, b in zip(words, spaced, back, strict=True) if a != b}
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
+        """Piece ids of each text, whether they decode to the text again, and
+        whether the original agrees on its words."""
         normalise = self.tokenizer.normalizer.normalize_str
         # The dummy prefix goes before text only.
-        words = [self.word.findall(normalise(text)) if text else [] for text in texts]
-        fresh, unlike = self._encode_words(list(set().union(*words).difference(self.known)))
+        normal = [normalise(text) if text else "" for text in texts]
+        words = [self.word.findall(text) for text in normal]
+        new = set().union(*words).difference(self.known)
+        fresh, unlike, lossy = self._encode_words(list(new))
         self.known |= fresh
         table = self.known.__getitem__
         ids = [np.frombuffer(b"".join(map(table, own)), np.int32) for own in words]
-        # A word with another encoding is compared again in each batch.
-        for word in fresh if len(self.known) > self.max_words else unlike:
+        # Only words without a fault are remembered, so that each is found again.
+        for word in fresh if len(self.known) > self.max_words else unlike | lossy:
             del self.known[word]
-        if not unlike:
-            return ids, [True] * len(texts)
-        return ids, [unlike.isdisjoint(own) for own in words]
+        start = int(self.dummy_prefix)
+        whole = [
+            a[start:].replace(SPACE, " ") == b and (not lossy or lossy.isdisjoint(own))
+            for a, b, own in zip(normal, texts, words, strict=True)
+        ]
+        return ids, whole, [not unlike or unlike.isdisjoint(own) for own in words]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
@@ -236,8 +246,7 @@ def encode_documents(
         encoder = _encoder(content)
         for part in text_slices(batches, batch_chars):
             texts = [text or "" for text in part.column(1).to_pylist()]
-            ids, parity = encoder.encode(texts)
-            same = [a == b for a, b in zip(encoder.decode(ids), texts, strict=True)]
+            ids, same, parity = encoder.encode(texts)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays(
