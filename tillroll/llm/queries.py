@@ -13,6 +13,7 @@ from tillroll.llm import (
     secret_scan,
     sentence_pieces,
     toxicity,
+    vector_search,
 )
 
 # Labelled documents per class from which the classifiers learn.
@@ -103,3 +104,11 @@ def _scored(documents: DataFrame, held_out, score) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents sharing 85 in 100 of their four-word sequences."""
     return gram_join.gram_components(_table(spark, tables_dir, "documents"), 4, 85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", vector_search.whole_components(F.col("embedding"), 64).alias("values")
+    )
+    return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
