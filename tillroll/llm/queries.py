@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    benchmark_leaks,
     gram_join,
     language_model,
     learning,
@@ -112,3 +113,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", vector_search.whole_components(F.col("embedding"), 64).alias("values")
     )
     return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored items, the last sentence of each being its answer."""
+    answer = F.regexp_extract("text", r"([^.!?\n]*[.!?\s]*)$", 1)
+    return (
+        _table(spark, tables_dir, "benchmark")
+        .withColumn("answer", answer)
+        .withColumn("question", F.expr("left(text, length(text) - length(answer))"))
+        .select("item_id", "question", "answer")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return benchmark_leaks.find_leaks(
+        _table(spark, tables_dir, "documents"), benchmark_items(spark, tables_dir)
+    )
