@@ -26,15 +26,26 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality probability of every document; fold 1 of 3 is never learned from."""
-    documents = _table(spark, tables_dir, "documents")
-    held_out = learning.fold(F.col("doc_id"), 3) == 1
+def _quality_held_out():
+    return learning.fold(F.col("doc_id"), 3) == 1
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """Learned from the stored labels; fold 1 of 3 is never learned from."""
     sample = learning.labelled_sample(
-        documents, _table(spark, tables_dir, "labels"), "quality", ~held_out, QUALITY_SAMPLE
+        _table(spark, tables_dir, "documents"),
+        _table(spark, tables_dir, "labels"),
+        "quality",
+        ~_quality_held_out(),
+        QUALITY_SAMPLE,
     )
-    score = quality.quality_score(F.col("text"), quality.fit_quality(sample))
-    return _scored(documents, held_out, score)
+    return quality.fit_quality(sample)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality probability of every document."""
+    score = quality.quality_score(F.col("text"), quality_model(spark, tables_dir))
+    return _scored(_table(spark, tables_dir, "documents"), _quality_held_out(), score)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
