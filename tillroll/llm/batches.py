@@ -1,4 +1,4 @@
-"""Arrow batches cut to a size that suits texts of any length."""
+"""What tasks that work on batches of texts share: slices and filters."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -22,3 +24,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def bit_filter(places: DataFrame, size: int) -> bytes:
+    """``size`` bits, those in the column ``place`` being set: a bounded
+    amount for the driver and the tasks, however many rows there are."""
+    place = F.col("place") + 1
+    parts = (
+        places.groupBy(F.bitmap_bucket_number(place).alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        .collect()
+    )
+    bits = np.zeros(size // 8, np.uint8)
+    for part in parts:
+        own = np.frombuffer(part["bits"], np.uint8)
+        start = (part["part"] - 1) * len(own)
+        bits[start : start + len(own)] = own[: len(bits) - start]
+    return bits.tobytes()

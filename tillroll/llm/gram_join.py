@@ -7,7 +7,7 @@ pair's overlap is counted fragment by fragment and summed, so no task holds
 a whole long document.
 
 Texts with the same set are one class from the start. A few searches compare
-each class with one partner only; the full search afterwards leaves out
+each class with a few partners only; the full search afterwards leaves out
 pairs already in one component, so a large group of near copies never turns
 into all its pairs. The result is that of comparing every pair.
 """
@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import text_slices
+from tillroll.llm.batches import bit_filter, text_slices
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import written
 
-FRAGMENTS = 8
-# Searches for one partner each before the full search.
-PARTNER_SEARCHES = 3
+FRAGMENTS = 4
+# Searches for a few partners each before the full search.
+PARTNER_SEARCHES = 2
+PARTNERS = 4
 # Size of the filter by which tasks pick the documents in candidate pairs.
 FILTER_BITS = 1 << 26
 # N-grams ordered by their frequency; the others count as equally rare. Any
@@ -66,6 +67,15 @@ def _digest(grams: np.ndarray) -> bytes:
     return blake2b(grams, digest_size=16).digest()
 
 
+def _marks(grams: np.ndarray) -> np.ndarray:
+    """256 bits, each saying whether an odd number of n-grams falls on it.
+
+    Two sets differ in at least as many n-grams as their marks in bits.
+    """
+    odd = np.bincount(grams & 255, minlength=256).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams found in many texts and roughly how often, sorted by n-gram.
 
@@ -95,8 +105,8 @@ def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nda
 
 
 def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, content, first): size and digest of each text's set, and
-    the first n-grams of it that a similar set must share one of."""
+    """(doc_id, n, content, marks, first): size, digest and marks of each
+    text's set, and the first n-grams of it that a similar set must share one of."""
     grams, counts = frequent_grams(documents, words)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,31 +125,15 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     part.column(0),
                     pa.array([len(own) for own in sets], pa.int64()),
                     pa.array([_digest(own) for own in sets]),
+                    pa.array([_marks(own) for own in sets], pa.list_(pa.int64())),
                     pa.array(first, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "content", "first"],
+                ["doc_id", "n", "content", "marks", "first"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        prefixes, "doc_id long, n long, content binary, first array<long>"
-    )
-
-
-def id_filter(ids: DataFrame) -> bytes:
-    """One bit per possible hash of the ids: FILTER_BITS / 8 bytes, however
-    many ids there are. Other ids may pass too, seldom while most bits are 0."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    parts = (
-        ids.select(place.alias("place"))
-        .groupBy(F.bitmap_bucket_number("place").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-        .collect()
+        prefixes, "doc_id long, n long, content binary, marks array<long>, first array<long>"
     )
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:
-        own = np.frombuffer(part["bits"], np.uint8)
-        bits[(part["part"] - 1) * len(own) :][: len(own)] = own
-    return bits.tobytes()
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -149,7 +143,9 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     Where a doc_id has several texts, each counts for itself.
     """
     pairs = pairs.select("a", "b").distinct()
-    wanted = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = bit_filter(ids.select(place), FILTER_BITS)
 
     def cut_sets(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
@@ -180,7 +176,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     cut = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id IS NOT NULL")
-        .select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"), "doc_id", "text")
+        .select(place, "doc_id", "text")
         .mapInArrow(fragments, "doc_id long, text long, n long, fragment int, grams array<long>")
     )
     cut = written(cut, "gram-fragments")
@@ -214,8 +210,8 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Two texts link when their n-gram sets have a Jaccard similarity of at
     least ``percent`` hundredths; ``component_id`` is the smallest doc_id
     reachable by links. Null and empty texts link with nothing. Rows sharing
-    a doc_id count as one document with several texts; a row without doc_id links with nothing
-    and has no component.
+    a doc_id count as one document with several texts; a row without a doc_id
+    links with nothing and has no component.
     """
     sets = written(gram_prefixes(documents, words, percent), "gram-prefixes")
     usable = sets.where("n > 0 AND doc_id IS NOT NULL")
@@ -225,61 +221,75 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     own = usable.join(classes, ["content", "doc_id"], "left_semi")
     own = own.dropDuplicates(["content", "doc_id"])
+    entries = own.select("doc_id", "n", F.posexplode("first").alias("at", "gram"))
+    # Not even a set of the same size could be similar and share it this late.
+    leads = F.col("at") <= F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
     # Most n-grams occur in one document only: narrow rows find the others.
-    entries = own.select("doc_id", F.explode("first").alias("gram"))
-    met = entries.groupBy("gram").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
-    sizes = own.select("doc_id", "n").distinct()
-    entries = entries.join(met.where("x <> y").select("gram"), "gram").join(sizes, "doc_id")
+    met = entries.groupBy("gram").agg(
+        F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.max(leads).alias("leads")
+    )
+    entries = entries.join(met.where("x <> y AND leads").select("gram"), "gram")
+    marks = own.groupBy("doc_id", "n").agg(F.collect_set("marks").alias("marks"))
+    entries = entries.join(marks, ["doc_id", "n"]).withColumn("marks", F.explode("marks"))
     entries = written(entries, "shared-grams")
 
-    def candidates(joined: DataFrame) -> DataFrame:
-        """Pairs that share enough first n-grams to be similar at all."""
-        size = F.ceil(F.lit(percent) * F.greatest("a_n", "b_n") / 100)
-        need = F.ceil(F.lit(percent) * (F.col("a_n") + F.col("b_n")) / (100 + percent))
-        close = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-        counted = joined.where(close).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("m"))
-        return counted.where(F.col("m") >= need - size + 1)
+    # A pair's first common n-gram leaves room for enough others in both sets,
+    # and their marks don't differ in more places than the sets may.
+    size = F.col("a_n") + F.col("b_n")
+    need = F.ceil(F.lit(percent) * size / (100 + percent))
+    differing = sum(
+        (F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(4)),
+        F.lit(0),
+    )
+    possible = (F.col("a_at") <= F.col("a_n") - need) & (F.col("b_at") <= F.col("b_n") - need)
+    possible &= differing <= size - 2 * need
+
+    columns = ("doc_id", "n", "marks", "at", "component")
+
+    def names_of(side: str) -> list[str]:
+        return [side, *(f"{side}_{name}" for name in columns[1:])]
 
     def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The components so far, and the n-grams that several of them have."""
         groups = connected_components(links)
         placed = entries.join(groups, entries.doc_id == groups.node, "left").select(
-            "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+            "gram", *columns[:-1], F.coalesce("component", "doc_id").alias("component")
         )
         met = placed.groupBy("gram").agg(
             F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")
         )
         return groups, written(placed.join(met.where("x <> y").drop("x", "y"), "gram"), "mixed")
 
-    columns = ("doc_id", "n", "component")
     links = written(copies, "gram-links")
     groups, placed = place(links)
     for search in range(PARTNER_SEARCHES):
-        # Every document meets one per n-gram: first the one whose n-grams are
-        # most common, which the others are copies of, later any.
-        rank = F.avg("size") if search == 0 else F.xxhash64("doc_id", F.lit(search))
-        ranks = placed.groupBy(*columns).agg(rank.alias("rank"))
+        # Every document meets one other per n-gram: first the one whose
+        # n-grams are most common, which the others are copies of, later any.
+        if search:
+            ranked = placed.withColumn("rank", F.xxhash64("doc_id", "gram", F.lit(search)))
+        else:
+            ranks = placed.groupBy("doc_id", "n").agg(F.avg("size").alias("rank"))
+            ranked = placed.join(ranks, ["doc_id", "n"])
         best = F.max_by(F.struct(*columns), F.struct("rank", -F.col("doc_id")))
-        hubs = placed.join(ranks.select("doc_id", "n", "rank"), ["doc_id", "n"])
-        hubs = hubs.groupBy("gram").agg(best.alias("hub"))
+        hubs = ranked.groupBy("gram").agg(best.alias("hub"))
         pairs = placed.join(hubs, "gram").where("component <> hub.component")
-        pairs = pairs.select(
-            F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("hub.n").alias("a_n"),
-            F.col("n").alias("b_n"),
-        )
-        pairs = candidates(pairs).groupBy("b")
-        pairs = pairs.agg(F.max_by("a", F.struct("m", -F.col("a"))).alias("a"))
+        pairs = pairs.select("hub.*", *columns).toDF(*names_of("a"), *names_of("b"))
+        # At most one per n-gram of b, so the set is never large.
+        met = F.collect_set(F.struct(differing.alias("differing"), "a"))
+        closest = F.slice(F.array_sort(met), 1, PARTNERS)
+        pairs = pairs.where(possible).groupBy("b").agg(closest.alias("closest"))
+        pairs = pairs.select("b", F.explode("closest.a").alias("a"))
         found = similar_pairs(written(pairs, "gram-pairs"), documents, words, percent)
         links = written(links.unionByName(found), "gram-links")
         groups, placed = place(links)
 
     # Every other pair that could be similar, between components only.
     left, right = (
-        placed.select("gram", *(F.col(c).alias(name) for c, name in zip(columns, names)))
-        for names in (("a", "a_n", "a_component"), ("b", "b_n", "b_component"))
+        placed.select("gram", *columns).toDF("gram", *names_of(side)) for side in ("a", "b")
     )
     across = left.join(right, "gram").where("a < b AND a_component <> b_component")
-    found = similar_pairs(written(candidates(across), "gram-pairs"), documents, words, percent)
+    across = written(across.where(possible).select("a", "b").distinct(), "gram-pairs")
+    found = similar_pairs(across, documents, words, percent)
     groups = connected_components(links.unionByName(found))
     return sets.join(groups, sets.doc_id == groups.node, "left").select(
         "doc_id",

@@ -11,6 +11,7 @@ from tillroll.llm import (
     language_model,
     learning,
     quality,
+    repeated_text,
     secret_scan,
     sentence_pieces,
     toxicity,
@@ -142,3 +143,10 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark_leaks.find_leaks(
         _table(spark, tables_dir, "documents"), benchmark_items(spark, tables_dir)
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an
+    earlier document has, as counts and a digest."""
+    cut = repeated_text.remove_repeats(_table(spark, tables_dir, "documents"), 50)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
