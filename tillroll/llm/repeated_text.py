@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,38 +26,54 @@ from tillroll.llm.storage import written
 
 # Bytes of a sample; the strings must be longer.
 SAMPLE = 32
-# Text per group of samples that are compared together, and per local pass.
-GROUP_BYTES = 2 << 20
-SLICE_BYTES = 8 << 20
+# Text per group of samples counted together, per group of strings compared
+# together, and per local pass.
+SAMPLED_BYTES = 64 << 20
+COMPARED_BYTES = 2 << 20
+SLICE_BYTES = 2 << 20
 # Size of the filter by which tasks pick shared samples. Samples that pass by
 # chance cost time, not correctness.
 FILTER_BITS = 1 << 27
+PART = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as a number that sorts like them."""
-    return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8").ravel().astype(np.uint64)
+    """The eight bytes from each position as one number."""
+    words = np.empty(max(len(data) - 7, 0), np.uint64)
+    for shift in range(min(8, len(words))):
+        count = (len(data) - shift) // 8
+        words[shift::8] = np.frombuffer(data, np.uint64, count, shift)
+    return words
 
 
-def string_samples(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of strings with one sample: text, first start and sample."""
-    sizes = np.array([len(text) for text in texts])
-    joined = np.frombuffer(b"".join(texts), np.uint8)
-    if len(joined) < length:
-        return (np.empty(0, np.int64),) * 3
-    mixed = _words(joined)
+def _least_samples(data: np.ndarray, length: int) -> np.ndarray:
+    """The least mixed sample within each string of ``length`` bytes."""
+    mixed = _words(data)
     for step in (8, 16):  # 8 bytes, then 16, then 32
         mixed = (mixed[:-step] * _MIX) ^ (mixed[step:] + (mixed[:-step] >> np.uint64(31)))
-    mixed = mixed * _MIX
+    mixed *= _MIX
     mixed ^= mixed >> np.uint64(32)
-    # The least sample within each string's reach, by doubling the reach.
     reach, width = 1, length - SAMPLE + 1
     while 2 * reach <= width:
         mixed = np.minimum(mixed[:-reach], mixed[reach:])
         reach *= 2
-    if width > reach:
-        mixed = np.minimum(mixed[: reach - width], mixed[width - reach :])
+    return np.minimum(mixed[: reach - width], mixed[width - reach :]) if width > reach else mixed
+
+
+def string_samples(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of strings with one sample: text, first start and sample."""
+    sizes = np.array([len(text) for text in texts])
+    joined = np.frombuffer(b"".join(texts), np.uint8)
+    if len(joined) < length:
+        return (np.empty(0, np.int64),) * 3
+    # Parts that fit a processor's cache.
+    mixed = np.concatenate(
+        [
+            _least_samples(joined[at : at + PART + length - 1], length)
+            for at in range(0, len(joined) - length + 1, PART)
+        ]
+    )
     ends = np.cumsum(sizes)
     valid = np.zeros(len(joined) + 1, np.int8)
     whole = sizes >= length
@@ -120,14 +138,16 @@ def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
     return bit_filter(places, FILTER_BITS)
 
 
-def shared_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
     """Runs of strings around shared samples: (group, doc_id, version, start,
     strings, content).
 
-    Where a whole stretch occurs in an earlier document of the same slice,
-    there is nothing to compare: its group and content are null.
+    ``size`` is the number of bytes in all texts. Where a whole stretch occurs
+    in an earlier document of the same slice, there is nothing to compare: its
+    content is null, and it is in any group.
     """
-    wanted = shared_samples(texts, length, groups)
+    wanted = shared_samples(texts, length, 16 + size // SAMPLED_BYTES)
+    groups = 16 + size // COMPARED_BYTES
     names = ["group", "doc_id", "version", "start", "strings", "content"]
     kinds = [pa.int32(), *[pa.int64()] * 4, pa.binary()]
 
@@ -163,7 +183,7 @@ def shared_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
                     rows[-1][4] += n
                     stop = a + n
                 else:
-                    rows.append([None, ids[t], versions[t], a, n, None])
+                    rows.append([g, ids[t], versions[t], a, n, None])
                     open_text, stop = t, a + n
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
@@ -178,10 +198,13 @@ def shared_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
 def later_strings(table: pa.Table, length: int) -> pa.Table:
     """(doc_id, version, start, strings): runs of strings of a group that also
     start in a document with a smaller id."""
-    contents = table.column("content").to_pylist()
+    table = table.select(["doc_id", "version", "start", "strings", "content"])
+    known = table.filter(pc.field("content").is_null()).drop(["content"])
+    table = table.filter(pc.field("content").is_valid())
     strings = table.column("strings").to_numpy()
-    begin = np.cumsum([0, *map(len, contents)])[:-1]
-    words = _words(np.frombuffer(b"".join([*contents, bytes(32)]), np.uint8))
+    lengths = strings + length - 1
+    begin = np.cumsum(lengths) - lengths
+    words = _words(np.frombuffer(b"".join([*table.column("content").to_pylist(), bytes(32)]), np.uint8))
     row = np.repeat(np.arange(len(strings)), strings)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
     at = begin[row] + offset
@@ -212,7 +235,7 @@ def later_strings(table: pa.Table, length: int) -> pa.Table:
     edge[1:] = ~later[:-1] | (row[1:] != row[:-1])
     heads = np.flatnonzero(later & edge)
     run = np.cumsum(later & edge)[later] - 1
-    return pa.table(
+    found = pa.table(
         {
             "doc_id": table.column("doc_id").take(pa.array(row[heads])),
             "version": table.column("version").take(pa.array(row[heads])),
@@ -220,6 +243,7 @@ def later_strings(table: pa.Table, length: int) -> pa.Table:
             "strings": np.bincount(run, minlength=len(heads)).astype(np.int64),
         }
     )
+    return pa.concat_tables([found, known.cast(found.schema)])
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -239,19 +263,28 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.cast("binary").alias("text")
     )
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    usable = texts.where("doc_id IS NOT NULL")
-    groups = 16 + total // GROUP_BYTES
-    found = written(shared_stretches(usable, length, groups), "stretches")
-    schema = "doc_id long, version long, start long, strings long"
-    later = (
-        found.where("content IS NOT NULL")
-        .groupBy("group")
-        .applyInArrow(lambda table: later_strings(table, length), schema)
+    found = shared_stretches(texts.where("doc_id IS NOT NULL"), length, total)
+    later = found.groupBy("group").applyInArrow(
+        lambda table: later_strings(table, length),
+        "doc_id long, version long, start long, strings long",
     )
-    whole = found.where("content IS NULL").select("doc_id", "version", "start", "strings")
-    runs = later.unionAll(whole).groupBy("doc_id", "version")
-    runs = runs.agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    joined = texts.join(runs, ["doc_id", "version"], "left")
+    runs = later.groupBy("doc_id", "version")
+    runs = written(runs.agg(F.collect_list(F.struct("start", "strings")).alias("runs")), "runs")
+    # Only texts that may lose something have to meet their runs.
+    place = F.pmod(F.xxhash64("doc_id", "version"), F.lit(FILTER_BITS)).alias("place")
+    wanted = bit_filter(runs.select(place), FILTER_BITS)
+
+    @F.pandas_udf("boolean")
+    def loses(column: pd.Series) -> pd.Series:
+        places = column.to_numpy()
+        bits = np.frombuffer(wanted, np.uint8)[places // 8]
+        return pd.Series((bits >> places % 8) & 1 > 0)
+
+    texts = texts.withColumn("loses", loses(place))
+    joined = texts.where("loses").join(runs, ["doc_id", "version"], "left")
+    columns = ["doc_id", "runs", "text"]
+    whole = texts.where("NOT loses").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    joined = joined.select(columns).unionAll(whole.select(columns))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, SLICE_BYTES):
@@ -273,6 +306,6 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return joined.select("doc_id", "runs", "text").mapInArrow(
+    return joined.mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
