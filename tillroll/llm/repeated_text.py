@@ -25,11 +25,11 @@ from tillroll.llm.batches import bit_filter, text_slices
 from tillroll.llm.storage import written
 
 # Bytes of a sample; the strings must be longer.
-SAMPLE = 32
+SAMPLE = 24
 # Text per group of samples counted together, per group of strings compared
 # together, and per local pass.
 SAMPLED_BYTES = 64 << 20
-COMPARED_BYTES = 2 << 20
+COMPARED_BYTES = 1 << 20
 SLICE_BYTES = 2 << 20
 # Size of the filter by which tasks pick shared samples. Samples that pass by
 # chance cost time, not correctness.
@@ -50,7 +50,7 @@ def _words(data: np.ndarray) -> np.ndarray:
 def _least_samples(data: np.ndarray, length: int) -> np.ndarray:
     """The least mixed sample within each string of ``length`` bytes."""
     mixed = _words(data)
-    for step in (8, 16):  # 8 bytes, then 16, then 32
+    for step in (8, 8):  # 8 bytes, then 16, then 24
         mixed = (mixed[:-step] * _MIX) ^ (mixed[step:] + (mixed[:-step] >> np.uint64(31)))
     mixed *= _MIX
     mixed ^= mixed >> np.uint64(32)
@@ -209,17 +209,17 @@ def later_strings(table: pa.Table, length: int) -> pa.Table:
     offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
     at = begin[row] + offset
 
-    def named(values: np.ndarray, places: tuple[np.ndarray, ...]) -> np.ndarray:
-        name = np.zeros(len(places[0]), np.uint64)
-        for place in places:
-            name = (name ^ values[place]) * _MIX
+    def named(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        name = first * _MIX
+        for part in (second, third):
             name ^= name >> np.uint64(29)
+            name ^= part
+            name *= _MIX
         return name
 
-    every = np.arange(len(words) - 16)
-    triples = named(words, (every, every + 8, every + 16))
+    triples = named(words[:-16], words[8:-8], words[16:])
     # A triple covers 24 bytes, so three of them cover the string.
-    name = named(triples, (at, at + min(24, length - 24), at + length - 24))
+    name = named(*(triples[at + step] for step in (0, min(24, length - 24), length - 24)))
     doc_id = table.column("doc_id").to_numpy()[row]
     order = np.lexsort((doc_id, name))
     sorted_at = at[order]
@@ -254,7 +254,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     judged on the texts as they come. A null text is empty. Rows sharing a
     doc_id are one document with several texts. A row without a doc_id is
     kept whole, and no text is removed for its sake. Other columns are
-    dropped. ``length`` is from 33 to 72 bytes.
+    dropped. ``length`` is from 25 to 72 bytes.
     """
     if not SAMPLE < length <= 72:
         raise ValueError(f"length must be from {SAMPLE + 1} to 72, not {length}")
