@@ -66,7 +66,7 @@ def string_samples(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndar
     sizes = np.array([len(text) for text in texts])
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < length:
-        return (np.empty(0, np.int64),) * 3
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     # Parts that fit a processor's cache.
     mixed = np.concatenate(
         [
