@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows, sql_rows
 from tests.conftest import data_dir
 from tillroll.jobs import stored, summary
 from tillroll.plans import sql_statement
+from tillroll.sinks.files import write_marker
 
 
 def stored_rows(spark, path):
@@ -60,15 +62,23 @@ def test_refresh_clears_days_left_without_rows_and_keeps_other_days(spark, scrat
     assert_same_rows(stored_rows(spark, path), kept)
 
 
-def test_backfill_resumes_after_a_stop(spark, scratch_dir):
+def test_backfill_resumes_after_a_stop(spark, scratch_dir, monkeypatch):
     tables_dir = data_dir("odd")
     path = os.path.join(scratch_dir, "summary")
-    progress = os.path.join(scratch_dir, "progress")
-    summary.summary_backfill_resume(spark, tables_dir, summary_path=path, progress_path=progress, stop_after=40)
-    first = len([name for name in os.listdir(progress) if not name.startswith(".")])
-    assert first == 40
+    recorded = []
+
+    def record(session, folder, day):
+        if len(recorded) >= 40:
+            raise KeyboardInterrupt("stopped")
+        recorded.append(day)
+        write_marker(session, folder, day)
+
+    monkeypatch.setattr(summary, "write_marker", record)
+    with pytest.raises(KeyboardInterrupt):
+        summary.summary_backfill_resume(spark, tables_dir, summary_path=path, parallel_passes=1)
+    monkeypatch.undo()
     # A pass that wrote its day but stopped before recording it is redone.
-    df = summary.summary_backfill_resume(spark, tables_dir, summary_path=path, progress_path=progress)
+    df = summary.summary_backfill_resume(spark, tables_dir, summary_path=path)
     want = sql_rows(tables_dir, sql_statement("product_place_summary"), df.columns)
     assert_same_rows(spark_rows(df), want)
 
@@ -92,3 +102,17 @@ def test_incremental_refresh_stores_the_new_watermark(spark, scratch_dir):
     stored_mark = spark.read.parquet(state).first()["watermark"]
     latest = spark.read.parquet(f"{tables_dir}/ods_sales_orders.parquet").agg(F.max("loaded_at")).first()[0]
     assert stored_mark == latest
+
+
+def test_a_day_without_sales_refreshes_a_new_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "summary")
+    rows = summary.refresh_summary(spark, data_dir("odd"), "2021-03-14", "2021-03-15", summary_path=path)
+    assert rows.count() == 0
+
+
+def test_a_second_incremental_run_starts_from_the_stored_watermark(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "summary")
+    first = summary.incremental_summary_refresh(spark, data_dir("odd"), summary_path=path).count()
+    assert first > 0
+    assert summary.incremental_summary_refresh(spark, data_dir("odd"), summary_path=path).count() == 0
+    assert summary.read_summary(spark, path).count() == first

@@ -72,6 +72,9 @@ def nightly_refresh(
     built = with_change_on_previous(with_calendar(with_goals(days, seed), calendar))
     kept = snapshot(built.select(*DAILY_REPORT_COLUMNS, "amount"), f"{run}/report")
 
+    # Replacing a day can be repeated, appending cannot: the appends come last.
+    summary_for_today(spark, tables_dir, as_of, summary_path, calendar=calendar)
+
     report = kept.select(*DAILY_REPORT_COLUMNS)
     append_table(as_stored_rows(report), f"{reporting_dir}/dw_order_by_day")
     export_csv(report, f"{export_dir}/daily_report")
@@ -81,5 +84,4 @@ def nightly_refresh(
     append_table(matrix, f"{reporting_dir}/dw_amount_diff")
     export_csv(matrix, f"{export_dir}/year_over_year")
 
-    summary_for_today(spark, tables_dir, as_of, summary_path, calendar=calendar)
     return matrix

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import settings
-from tillroll.functions.columns import parse_day
 from tillroll.plans import calendar as calendar_plans
 from tillroll.plans import quality as plans
 from tillroll.schemas import SALES
@@ -21,6 +20,7 @@ from tillroll.sources.tables import (
 
 LOAD_WATERMARK = "2021-06-01 00:00:00"
 CALENDAR_START = "2019-01-01"
+REPORTING_DAY = "2021-06-15"
 
 
 def quarantine_unreportable_sales(
@@ -36,7 +36,14 @@ def quarantine_unreportable_sales(
     output_dir = output_dir or f"{settings.run_folder(spark, 'quarantine')}/sales"
     tagged = plans.tag_unreportable(scan_sales_orders(spark, tables_dir), scan_calendar(spark, tables_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(output_dir)
+    # Static: an outcome without lines must not keep those of an earlier run.
+    (
+        tagged.withColumn("outcome", outcome)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("outcome")
+        .parquet(output_dir)
+    )
     return read_outcome(spark, output_dir, "quarantined")
 
 
@@ -83,19 +90,13 @@ def profile_input_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_flag_check(
-    spark: SparkSession, tables_dir: str, start: str = CALENDAR_START, as_of: str | None = None
+    spark: SparkSession, tables_dir: str, start: str = CALENDAR_START, as_of: str = REPORTING_DAY
 ) -> DataFrame:
     """Findings of the stored calendar against its rules for the reporting day.
 
-    Without ``as_of``, the reporting day is the last valid stored day, since
-    the calendar ends on it; the stored flags are never trusted for it.
+    The calendar under test never says itself what ``as_of`` is.
     """
     stored = scan_calendar_text(spark, tables_dir)
-    if as_of is None:
-        last = stored.agg(F.max(parse_day("create_date"))).first()[0]
-        if last is None:
-            raise ValueError("the calendar holds no valid day")
-        as_of = last.isoformat()
     return calendar_plans.calendar_flag_check(stored, start, as_of)
 
 

@@ -19,7 +19,7 @@ from tillroll.plans import markets as market_plans
 from tillroll.plans import quality as quality_plans
 from tillroll.plans import summary as plans
 from tillroll.schemas import FLAG_COLUMNS, SUMMARY_COLUMNS
-from tillroll.sinks.files import list_markers, replace_days, write_marker
+from tillroll.sinks.files import list_markers, overwrite_days, path_exists, replace_days, snapshot, write_marker
 from tillroll.sources.tables import (
     sales_in_date_range,
     scan_calendar,
@@ -160,29 +160,28 @@ def incremental_summary_refresh(
     state_path: str | None = None,
 ) -> DataFrame:
     """Refresh the stored summary only for the days that received lines loaded after
-    the watermark, recomputing those days over all their lines; store the new
-    watermark (the largest loaded_at read). Returns the refreshed days' rows.
+    the last run's watermark, recomputing those days over all their lines; store
+    the new watermark (the largest loaded_at read). ``watermark`` counts for the
+    first run. Touched days without rows are cleared. The state lies beside the
+    summary unless ``state_path`` says otherwise. Returns the refreshed days' rows.
     """
     run = settings.run_folder(spark, "incremental_summary_refresh")
     summary_path = summary_path or f"{run}/summary"
-    state_path = state_path or f"{run}/watermark"
+    state_path = state_path or f"{summary_path.rstrip('/')}-watermark"
+    if path_exists(spark, state_path):
+        last = spark.read.parquet(state_path).agg(F.max("watermark").cast("string")).first()[0]
+        watermark = last or watermark
     orders = scan_sales_orders(spark, tables_dir)
     calendar = scan_calendar(spark, tables_dir)
     touched = quality_plans.touched_days(orders, calendar, watermark)
     # The touched days are calendar days, so they are bounded by the calendar.
+    days = [row["create_date"] for row in touched.select("create_date").distinct().collect()]
     touched = F.broadcast(touched)
     lines = orders.select(*[c for c in orders.columns if c != "loaded_at"]).join(touched, "create_date", "left_semi")
     rows = plans.product_place_summary(lines, scan_customers(spark, tables_dir), calendar)
-    staged_path = f"{run}/staging"
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    (
-        staged.select(*[c for c in SUMMARY_COLUMNS if c != "create_date"], "create_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("create_date")
-        .parquet(summary_path)
-    )
+    columns = [*[c for c in SUMMARY_COLUMNS if c != "create_date"], "create_date"]
+    staged = snapshot(rows.select(columns), f"{run}/staging")
+    overwrite_days(staged, summary_path, F.col("create_date").isin(days))
     orders.agg(F.max("loaded_at").alias("watermark")).write.mode("append").parquet(state_path)
     return staged.select(*SUMMARY_COLUMNS)
 
@@ -193,7 +192,6 @@ def summary_backfill_resume(
     summary_path: str | None = None,
     progress_path: str | None = None,
     parallel_passes: int = 32,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Backfill the stored summary for every calendar day, one day per pass.
 
@@ -202,19 +200,16 @@ def summary_backfill_resume(
     empty marker file in ``progress_path``. On restart, recorded days are
     skipped. Passes are independent Spark jobs, several in flight at once,
     so the cluster stays busy while the driver plans the next ones.
-    ``stop_after`` ends the run after that many passes, as an operator
-    stopping it would. Returns the stored summary.
+    Without ``progress_path``, the record lies beside the summary. Returns the stored summary.
     """
     run = settings.run_folder(spark, "summary_backfill")
     summary_path = summary_path or f"{run}/summary"
-    progress_path = progress_path or f"{run}/progress"
+    progress_path = progress_path or f"{summary_path.rstrip('/')}-progress"
     calendar = scan_calendar(spark, tables_dir)
     done = list_markers(spark, progress_path)
     # One row per calendar day: bounded by the reporting span.
     days = [r["create_date"].isoformat() for r in calendar.select("create_date").orderBy("create_date").collect()]
     todo = [d for d in days if d not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
     customers = scan_customers(spark, tables_dir)
     # Read the table's schema once; each pass adds its own day filter, which
     # reaches the scan as a pushed-down range.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -106,10 +106,15 @@ def replace_days(
     Stored days of the range that no longer have rows are overwritten with
     an empty file of the table's schema. Rerunning gives the same table.
     """
-    spark = df.sparkSession
     staged = snapshot(df, staging_path)
     in_range = (F.col("create_date") >= F.lit(start).cast("date")) & (F.col("create_date") < F.lit(end).cast("date"))
-    staged = staged.where(in_range)
+    return overwrite_days(staged.where(in_range), path, in_range)
+
+
+def overwrite_days(staged: DataFrame, path: str, chosen: Column) -> DataFrame:
+    """Make the stored days for which ``chosen`` holds equal to ``staged``, whose
+    rows are all of such days; returns ``staged``."""
+    spark = staged.sparkSession
     data_columns = [c for c in staged.columns if c != "create_date"]
 
     (
@@ -120,10 +125,10 @@ def replace_days(
         .parquet(path)
     )
 
-    stored_days = spark.read.parquet(path).where(in_range).select("create_date").distinct()
+    stored_days = spark.read.schema(staged.schema).parquet(path).where(chosen).select("create_date").distinct()
     emptied = stored_days.join(staged.select("create_date").distinct(), "create_date", "left_anti")
     empty = staged.select(*data_columns).limit(0)
     for row in emptied.collect():
-        # Bounded by the number of days in the requested range.
+        # Bounded by the number of days chosen.
         empty.write.mode("overwrite").parquet(_day_path(path, row["create_date"]))
     return staged
