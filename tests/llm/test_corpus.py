@@ -79,6 +79,33 @@ def test_repeated_strings_go_where_an_earlier_document_has_them(texts):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_a_line_of_very_many_documents_is_spread_over_groups(spark):
+    # A made-up line between each document's own text, twice in some of them.
+    line = "All rights reserved by the made-up river stone company"
+    own = [f"{i * 7919 % 99991:030d}{line}{i * 104729 % 99991:030d}" for i in range(20_000)]
+    rows = [(i, text + (line + "-" * 90) * (i % 50 == 0)) for i, text in enumerate(own)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(8).cache()
+    size = sum(len(text) for _, text in rows)
+    stretches = repeated_text.shared_stretches(
+        frame.select("doc_id", F.lit(0).cast("long").alias("version"), F.col("text").cast("binary")), 50, size
+    )
+    counts = [r["count"] for r in stretches.groupBy("group").count().collect()]
+    assert max(counts) < 0.2 * sum(counts)
+    first: dict[str, int] = {}
+    for doc_id, text in rows:
+        for at in range(len(text) - 49):
+            first.setdefault(text[at : at + 50], doc_id)
+    want = {}
+    for doc_id, text in rows:
+        gone = np.zeros(len(text), bool)
+        for at in range(len(text) - 49):
+            if first[text[at : at + 50]] < doc_id:
+                gone[at : at + 50] = True
+        want[doc_id] = "".join(c for c, g in zip(text, gone, strict=True) if not g)
+    found = repeated_text.remove_repeats(frame).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in found} == want
+
+
 def test_near_copies_share_a_component(texts):
     found = gram_join.gram_components(texts, 5, 80).collect()
     components = {(r["doc_id"], r["component_id"]) for r in found}

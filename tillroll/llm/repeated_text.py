@@ -8,11 +8,16 @@ at the same place wherever the string occurs. Only samples that several texts
 share matter. Around these, every triple of eight-byte words gets a name,
 strings are sorted by the name of their triples' names, and neighbours that
 are equal tell which document had a string first.
+
+A sample that very many texts share would bring all of them together. Its
+strings are therefore dealt out one by one, by their whole content, after each
+slice of texts has kept the earliest document of each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,6 +39,13 @@ SLICE_BYTES = 2 << 20
 # Size of the filter by which tasks pick shared samples. Samples that pass by
 # chance cost time, not correctness.
 FILTER_BITS = 1 << 27
+# Places from which a sample's strings are dealt out singly, the size of the
+# filter by which tasks know such samples, and the strings dealt out together.
+COMMON = 1 << 14
+COMMON_BITS = 1 << 24
+DEALT_STRINGS = 1 << 17
+# Places of a sample within a slice are counted in steps of this size.
+COUNTED = 8
 PART = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,7 +108,8 @@ def _group(samples: np.ndarray, groups: int) -> np.ndarray:
 
 
 def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
-    """A filter with the samples that several texts have."""
+    """A filter with the samples that several texts have, followed by one with
+    the samples that have about ``COMMON`` places or more."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, SLICE_BYTES):
@@ -113,12 +126,16 @@ def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
             half = half[order]
+            steps = ((last - first + 1) // COUNTED)[order]
+            more = np.repeat(half, steps)
+            ends = np.append(0, np.cumsum(steps))[cuts]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(groups, dtype=np.int32)),
                     pa.array([half[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]),
+                    pa.array([more[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]),
                 ],
-                ["group", "samples"],
+                ["group", "samples", "more"],
             )
 
     def shared(table: pa.Table) -> pa.Table:
@@ -127,29 +144,80 @@ def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
         again = np.zeros(len(half), bool)
         again[1:] = half[1:] >> 1 == half[:-1] >> 1
         places = np.unique(half[again | (half & 1 > 0)] >> 1) & (FILTER_BITS - 1)
-        return pa.table({"place": pa.array(places.astype(np.int64))})
+        first = np.flatnonzero(~again)
+        known, counts = half[first] >> 1, np.diff(np.append(first, len(half)))
+        more = np.frombuffer(b"".join(table.column("more").to_pylist()), np.uint32) >> 1
+        more, steps = np.unique(more, return_counts=True)
+        counts[np.searchsorted(known, more)] += COUNTED * steps
+        common = FILTER_BITS + (known[counts >= COMMON].astype(np.int64) & (COMMON_BITS - 1))
+        return pa.table({"place": pa.array(np.append(places.astype(np.int64), common))})
 
     places = (
         texts.select("text")
-        .mapInArrow(listed, "group int, samples binary")
+        .mapInArrow(listed, "group int, samples binary, more binary")
         .groupBy("group")
         .applyInArrow(shared, "place long")
     )
-    return bit_filter(places, FILTER_BITS)
+    return bit_filter(places, FILTER_BITS + COMMON_BITS)
+
+
+def dealt_strings(
+    stretches: list[tuple[int, int, int, bytes]], ids: list[int], length: int, groups: int
+) -> Iterator[tuple[int, int, int, int, bytes | None, bytes | None]]:
+    """The strings of (text, start, strings, content) stretches, one by one, as
+    (group, text, start, strings, others, content).
+
+    Equal strings are in one group. Only the earliest document brings a string
+    there, once per text, with its other starts in ``others``; later documents
+    of the list have runs without content.
+    """
+    places: dict[bytes, dict[int, list[int]]] = {}
+    earliest: dict[bytes, int] = {}
+    for text, start, strings, content in stretches:
+        for at in range(strings):
+            string = content[at : at + length]
+            if ids[text] < earliest.get(string, ids[text] + 1):
+                earliest[string] = ids[text]
+                places[string] = {}
+            if ids[text] == earliest[string]:
+                places[string].setdefault(text, []).append(start + at)
+    for string, found in places.items():
+        group = crc32(string) % groups
+        for text, starts in found.items():
+            others = np.array(starts[1:], np.int64).tobytes() if starts[1:] else None
+            yield group, text, starts[0], 1, others, string
+    for text, start, strings, content in stretches:
+        later = [earliest[content[at : at + length]] < ids[text] for at in range(strings)]
+        edges = np.flatnonzero(np.diff([False, *later, False])).tolist()
+        for begin, end in zip(edges[::2], edges[1::2], strict=True):
+            yield (ids[text] + start) % groups, text, start + begin, end - begin, None, None
 
 
 def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
     """Runs of strings around shared samples: (group, doc_id, version, start,
-    strings, content).
+    strings, others, content).
 
     ``size`` is the number of bytes in all texts. Where a whole stretch occurs
     in an earlier document of the same slice, there is nothing to compare: its
-    content is null, and it is in any group.
+    content is null, and it is in any group. ``others`` has further starts of
+    the same content in the text, as 64-bit numbers.
     """
     wanted = shared_samples(texts, length, 16 + size // SAMPLED_BYTES)
     groups = 16 + size // COMPARED_BYTES
-    names = ["group", "doc_id", "version", "start", "strings", "content"]
-    kinds = [pa.int32(), *[pa.int64()] * 4, pa.binary()]
+    names = ["group", "doc_id", "version", "start", "strings", "others", "content"]
+    kinds = [pa.int32(), *[pa.int64()] * 4, *[pa.binary()] * 2]
+
+    def dealt_rows(dealt: list, ids: list[int], versions: list[int]) -> list[list]:
+        return [
+            [group, ids[text], versions[text], *rest]
+            for group, text, *rest in dealt_strings(dealt, ids, length, groups)
+        ]
+
+    def batch_of(rows: list[list]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names
+        )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(wanted, np.uint8)
@@ -162,44 +230,55 @@ def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
             strings = np.where(last, sizes[text] - length + 1, after) - start
             place = _place(samples)
             kept = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            place = FILTER_BITS + (place[kept] & (COMMON_BITS - 1))
+            common = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
             runs = [
-                (t, a, n, g, contents[t][a : a + n + length - 1])
-                for t, a, n, g in zip(
+                (t, a, n, g, c, contents[t][a : a + n + length - 1])
+                for t, a, n, g, c in zip(
                     *(c[kept].tolist() for c in (text, start, strings)),
                     _group(samples[kept], groups).tolist(),
+                    common.tolist(),
                     strict=True,
                 )
             ]
             earliest: dict[bytes, int] = {}
-            for t, _, _, _, content in runs:
+            for t, _, _, _, _, content in runs:
                 if ids[t] < earliest.get(content, ids[t] + 1):
                     earliest[content] = ids[t]
             rows, open_text, stop = [], -1, -1
-            for t, a, n, g, content in runs:
+            dealt, waiting = [], 0
+            for t, a, n, g, c, content in runs:
                 if earliest[content] == ids[t]:
-                    rows.append([g, ids[t], versions[t], a, n, content])
                     open_text = -1
+                    if not c:
+                        rows.append([g, ids[t], versions[t], a, n, None, content])
+                        continue
+                    for at in range(0, n, DEALT_STRINGS):
+                        own = min(n - at, DEALT_STRINGS)
+                        if waiting + own > DEALT_STRINGS:
+                            yield batch_of(dealt_rows(dealt, ids, versions))
+                            dealt, waiting = [], 0
+                        dealt.append((t, a + at, own, content[at : at + own + length - 1]))
+                        waiting += own
                 elif open_text == t and stop == a:
                     rows[-1][4] += n
                     stop = a + n
                 else:
-                    rows.append([g, ids[t], versions[t], a, n, None])
+                    rows.append([(ids[t] + a) % groups, ids[t], versions[t], a, n, None, None])
                     open_text, stop = t, a + n
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names
-            )
+            yield batch_of(rows + dealt_rows(dealt, ids, versions))
 
     return texts.select("doc_id", "version", "text").mapInArrow(
-        find, "group int, doc_id long, version long, start long, strings long, content binary"
+        find,
+        "group int, doc_id long, version long, start long, strings long, others binary, content binary",
     )
 
 
 def later_strings(table: pa.Table, length: int) -> pa.Table:
     """(doc_id, version, start, strings): runs of strings of a group that also
     start in a document with a smaller id."""
-    table = table.select(["doc_id", "version", "start", "strings", "content"])
-    known = table.filter(pc.field("content").is_null()).drop(["content"])
+    table = table.select(["doc_id", "version", "start", "strings", "others", "content"])
+    known = table.filter(pc.field("content").is_null()).drop(["others", "content"])
     table = table.filter(pc.field("content").is_valid())
     strings = table.column("strings").to_numpy()
     lengths = strings + length - 1
@@ -243,7 +322,23 @@ def later_strings(table: pa.Table, length: int) -> pa.Table:
             "strings": np.bincount(run, minlength=len(heads)).astype(np.int64),
         }
     )
-    return pa.concat_tables([found, known.cast(found.schema)])
+    # What holds for a content's first start in a text holds for its others.
+    others = table.select(["doc_id", "version", "others"]).take(pa.array(row[heads]))
+    begins, strings = offset[heads], found.column("strings").to_numpy()
+    repeated = np.flatnonzero(others.column("others").is_valid().to_numpy())
+    others = others.take(pa.array(repeated))
+    starts = [np.frombuffer(own, np.int64) for own in others.column("others").to_pylist()]
+    times = np.array([len(own) for own in starts], np.int64)
+    which = pa.array(np.repeat(np.arange(len(times)), times))
+    again = pa.table(
+        {
+            "doc_id": others.column("doc_id").take(which),
+            "version": others.column("version").take(which),
+            "start": np.concatenate([np.empty(0, np.int64), *starts]) + np.repeat(begins[repeated], times),
+            "strings": np.repeat(strings[repeated], times),
+        }
+    )
+    return pa.concat_tables([found, again, known.cast(found.schema)])
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
