@@ -18,10 +18,13 @@ from tillroll.llm import (
     chat_format,
     gram_join,
     language_model,
+    learning,
+    quality,
     queries,
     repeated_text,
     secret_scan,
     sentence_pieces,
+    toxicity,
     vector_search,
 )
 
@@ -218,6 +221,20 @@ def test_classifiers_are_right_on_held_out_labels(spark, query, label):
     assert right.agg(F.avg((F.col(label) == F.col("predicted")).cast("double"))).first()[0] > 0.95
 
 
+@pytest.mark.parametrize(
+    "fit, score",
+    [(quality.fit_quality, quality.quality_score), (toxicity.fit_toxicity, toxicity.toxicity_score)],
+)
+def test_scores_keep_the_class_shares_of_a_table_larger_than_the_sample(spark, fit, score):
+    # Texts that say nothing about their label: the share of the class is all there is to know.
+    rows = [(i, prose(i, 120), int(i % 8 > 0)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int").cache()
+    sample = learning.labelled_sample(table, table, "label", F.lit(True), 150)
+    assert sample.count() == 300
+    mean = table.agg(F.avg(score(F.col("text"), fit(sample)))).first()[0]
+    assert mean == pytest.approx(7 / 8, abs=0.04)
+
+
 def test_operators_accept_empty_tables(texts):
     none = texts.limit(0)
     assert repeated_text.remove_repeats(none).count() == 0

@@ -59,13 +59,14 @@ class QualityModel:
 def fit_quality(sample: DataFrame) -> QualityModel:
     """Learn both dictionaries and the calibration from a bounded sample.
 
-    ``sample`` has text and label (1 good, 0 bad) and must fit the driver,
-    as ``learning.labelled_sample`` guarantees. Two thirds of each class
+    ``sample`` has doc_id, text, label (1 good, 0 bad) and weight and must fit
+    the driver, as ``learning.labelled_sample`` guarantees. Two thirds of each class
     build the dictionaries, the rest calibrates. Where a class has too little
-    text for a dictionary, every score is the share of good rows.
+    text for a dictionary, every score is the weighted share of good rows.
     """
     rows = sample.orderBy(F.xxhash64("doc_id", F.lit("split")), "doc_id").collect()
     texts = {k: [r["text"] for r in rows if r["label"] == k] for k in (0, 1)}
+    weights = {r["label"]: r["weight"] for r in rows}
     content = {}
     for value, own in texts.items():
         blocks = []
@@ -80,12 +81,12 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     rest = [(t, k) for k, own in texts.items() for t in own[-(-2 * len(own) // 3) :]]
     y = np.array([k for _, k in rest], dtype=float)
     if not (content[0] and content[1]):
-        y = np.array([r["label"] for r in rows], dtype=float)
-        share = (y.sum() + 1) / (len(y) + 2)
+        good, bad = (weights.get(k, 0.0) * len(texts[k]) for k in (1, 0))
+        share = (good + 1) / (good + bad + 2)
         return QualityModel(b"", b"", float(np.log(share / (1 - share))), 0.0)
-    return QualityModel(
-        model.good, model.bad, *fit_logistic(model.differences([t for t, _ in rest]), y)
-    )
+    weight = np.array([weights[k] for _, k in rest], dtype=float)
+    curve = fit_logistic(model.differences([t for t, _ in rest]), y, weight)
+    return QualityModel(model.good, model.bad, *curve)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -95,7 +95,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the lexicon, its weights and the calibration from labelled text.
 
-    ``sample`` has text and label (1 toxic). An entry is a word beginning in
+    ``sample`` has text, label (1 toxic) and weight, as
+    ``learning.labelled_sample`` gives them. An entry is a word beginning in
     at least ``min_documents`` toxic texts and ``min_lift`` times likelier
     there than in clean ones; its weight is the log of that ratio. The
     ``max_entries`` best supported entries are kept.
@@ -126,9 +127,9 @@ def fit_toxicity(
     def density(texts: pd.Series) -> pd.Series:
         return texts.map(model.density).astype(float)
 
-    found = sample.select(density("text").alias("x"), "label").collect()
+    found = sample.select(density("text").alias("x"), "label", "weight").collect()
     curve = fit_logistic(
-        np.array([r["x"] for r in found]), np.array([r["label"] for r in found], dtype=float)
+        *(np.array([r[name] for r in found], dtype=float) for name in ("x", "label", "weight"))
     )
     return ToxicityModel(model.lexicon, model.exceptions, *curve)
 
