@@ -5,6 +5,8 @@ All texts, credentials and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
+import json
 import random
 import re
 
@@ -177,6 +179,39 @@ def test_secrets_by_wording_and_structure():
     assert secret_scan.find_secrets(None) == [] and secret_scan.redact(None) is None
 
 
+def der(tag: int, *parts: bytes) -> bytes:
+    content = b"".join(parts)
+    return bytes([tag, 0x82]) + len(content).to_bytes(2, "big") + content
+
+
+def armoured(kind: str, data: bytes, headers: str = "") -> str:
+    lines = re.sub("(.{64})", r"\1\n", base64.b64encode(data).decode()).strip()
+    return f"-----BEGIN {kind}PRIVATE KEY-----\n{headers}{lines}\n-----END {kind}PRIVATE KEY-----"
+
+
+def test_private_keys_are_found_in_every_common_form():
+    # Made-up bytes in the layout of keys; none of them is a key.
+    noise = random.Random(8).randbytes(320)
+    rsa = der(0x30, der(2, b"\0"), *[der(2, noise[i : i + 32]) for i in range(8)])
+    plain = der(0x30, der(2, b"\0"), der(0x30, der(6, b"*\x86H\x86\xf7\r\x01\x01\x01")), der(4, rsa))
+    by_password = der(0x30, der(6, b"*\x86H\x86\xf7\r\x01\x05\x0d"), der(0x30))
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n"
+    keys = [
+        armoured("", plain),
+        armoured("RSA ", rsa),
+        armoured("ENCRYPTED ", der(0x30, by_password, der(4, noise))),
+        armoured("RSA ", noise, headers),
+    ]
+    for key in keys:
+        forms = key, key.replace("\n", "\r\n"), json.dumps(key)[1:-1], json.dumps(key.replace("\n", "\r\n"))[1:-1]
+        for form in (*forms, forms[2].replace("/", "\\/"), json.dumps(forms[2])[1:-1]):
+            assert secret_scan.redact(f'so: "{form}", end') == 'so: "[secret]", end'
+    # Neither noise nor a signed digest is a key.
+    digest = der(0x30, der(0x30, der(6, b"\x60\x86H\x01e\x03\x04\x02\x01"), b"\5\0"), der(4, noise[:32]))
+    for other in (armoured("", noise), armoured("", digest), base64.b64encode(digest).decode()):
+        assert "key" not in [kind for kind, _, _ in secret_scan.find_secrets(other)]
+
+
 def test_pieces_decode_to_the_text_and_equal_the_original(texts):
     path = sentence_pieces.default_model_path()
     found = sentence_pieces.encode_documents(texts, path).collect()

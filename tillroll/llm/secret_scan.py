@@ -3,8 +3,9 @@
 Three patterns report by wording alone: a value assigned to a password-like
 name, an access key id, and a long hexadecimal run. Other candidates count
 only when they decode to something that a key or a token must look like:
-private keys whose nested lengths fill the decoded bytes exactly, and signed
-tokens whose header names an algorithm.
+private keys whose nested lengths fill the decoded bytes exactly, encrypted
+keys whose header lines name a cipher, and signed tokens whose header names an
+algorithm.
 """
 
 from __future__ import annotations
@@ -29,12 +30,20 @@ SHORTEST_VALUE = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-ARMOURED_KEY = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----([^-]+)-----END \1PRIVATE KEY-----")
+ARMOURED_KEY = re.compile(
+    r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----((?:[^-]|-(?!----))+)-----END \1PRIVATE KEY-----"
+)
+# Line ends and slashes as JSON and environment files write them.
+ESCAPE = re.compile(r"\\+(?:[nrt]|(?=[/\s]))")
+CIPHER_LINE = re.compile(r"DEK-Info:\s*[A-Z0-9-]+,\s*[0-9A-Fa-f]{16,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_ENCODED = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+INTEGER, OCTETS, OBJECT, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+# Object identifiers of encryption by password start so (PKCS #5 and #12).
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+SHORTEST_ENCRYPTED = 32
 OPENSSH_KEY = b"openssh-key-v1\0"
 
 
@@ -62,7 +71,8 @@ def is_private_key(data: bytes) -> bool:
 
     Recognised: OpenSSH keys, and DER sequences of a version followed by the
     nine numbers of an RSA key, the five of a DSA key, the octets of an
-    elliptic-curve key, or an algorithm and wrapped key.
+    elliptic-curve key, or an algorithm and wrapped key; and a sequence of a
+    password-based algorithm and the key encrypted by it.
     """
     if data.startswith(OPENSSH_KEY):
         return True
@@ -72,9 +82,19 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     parts = der_items(outer[0][1])
-    if not parts or parts[0][0] != INTEGER or len(parts[0][1]) != 1:
+    if not parts:
         return False
     tags = [tag for tag, _ in parts]
+    if tags == [SEQUENCE, OCTETS]:
+        algorithm = der_items(parts[0][1])
+        return (
+            bool(algorithm)
+            and algorithm[0][0] == OBJECT
+            and algorithm[0][1].startswith(BY_PASSWORD)
+            and len(parts[1][1]) >= SHORTEST_ENCRYPTED
+        )
+    if tags[0] != INTEGER or len(parts[0][1]) != 1:
+        return False
     numbers = all(tag == INTEGER for tag in tags)
     return (
         (numbers and len(tags) in (6, 9))
@@ -92,6 +112,19 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a private key's first and last line is one.
+
+    Line ends may be escaped. Header lines are no part of the key; if they name
+    a cipher, the key is encrypted as a whole and has no structure to check.
+    """
+    lines = ESCAPE.sub("\n", body).splitlines()
+    data = decoded("".join(line for line in lines if ":" not in line))
+    if any(CIPHER_LINE.search(line) for line in lines):
+        return len(data) >= SHORTEST_ENCRYPTED
+    return is_private_key(data)
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part decodes to a header that names an algorithm."""
     try:
@@ -114,7 +147,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     ]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
-    keys = [m.span() for m in ARMOURED_KEY.finditer(text) if is_private_key(decoded(m[2]))]
+    keys = [m.span() for m in ARMOURED_KEY.finditer(text) if is_armoured_key(m[2])]
     for candidate in ENCODED.finditer(text):
         if is_private_key(decoded(candidate[0])):
             keys.append(candidate.span())
