@@ -9,7 +9,8 @@ a whole long document.
 Texts with the same set are one class from the start. A few searches compare
 each class with a few partners only; the full search afterwards leaves out
 pairs already in one component, so a large group of near copies never turns
-into all its pairs. The result is that of comparing every pair.
+into all its pairs. The components are those of comparing every pair; the links
+themselves are not all found, so neither they nor their number can be had.
 """
 
 from __future__ import annotations
@@ -209,7 +210,7 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Two texts link when their n-gram sets have a Jaccard similarity of at
     least ``percent`` hundredths; ``component_id`` is the smallest doc_id
-    reachable by links. Null and empty texts link with nothing. Rows sharing
+    reachable by links. It tells the group, not which of its texts link. Null and empty texts link with nothing. Rows sharing
     a doc_id count as one document with several texts; a row without a doc_id
     links with nothing and has no component.
     """
