@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     benchmark_leaks,
+    collocations,
+    filter_audit,
     gram_join,
     language_model,
     learning,
+    neighbour_search,
     quality,
     repeated_text,
     secret_scan,
@@ -150,3 +153,23 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier document has, as counts and a digest."""
     cut = repeated_text.remove_repeats(_table(spark, tables_dir, "documents"), 50)
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 10 nearest vectors of every hundredth, by Euclidean distance."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", neighbour_search.usable_vector(F.col("embedding")).alias("values")
+    )
+    return neighbour_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that are least likely to be chance."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in every order."""
+    return filter_audit.audit_filters(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    )
