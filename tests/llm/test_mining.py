@@ -12,6 +12,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,8 +155,10 @@ def test_full_tries_lose_no_phrase(monkeypatch):
     langs = [draw.choice(["en", "de"]) for _ in texts]
     batch = pa.RecordBatch.from_arrays([pa.array(langs), pa.array(texts)], ["lang", "text"])
     got = defaultdict(Counter)
-    for run in collocations._count_texts(iter([batch])):
-        for row in run.to_pylist():
+    runs = pa.Table.from_batches(collocations._count_texts(None, 7)(iter([batch])))
+    for part in range(7):
+        own = runs.filter(pc.equal(runs["part"], part))
+        for row in collocations._merge_runs(1)(own).to_pylist():
             got[row["lang"]][row["words"], row["phrase"]] += row["n"]
     assert got == phrases_by_hand(list(zip(langs, texts)))
 

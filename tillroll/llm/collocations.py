@@ -1,56 +1,98 @@
 """Phrases of two and three words that occur together more than by chance.
 
-Phrases are counted in a HAT-trie: a shallow trie over word ids whose leaves
-are hash containers. A word leads to the container of everything that follows
-it; a container that grows too large bursts into one per second word. When a
-task's trie is full, whole subtrees leave it as sorted runs, the largest
-first, and Spark merges the runs of all tasks phrase by phrase. No task ever
-holds more than its share of counts, and no phrase has a group of its own.
+Most phrases are too rare to matter. A first reading finds them: it counts
+hashes of phrases, packed as arrays, and keeps those that reach the threshold
+in a filter of bounded size. The second reading counts the others exactly, in
+a HAT-trie: a shallow trie over word ids whose leaves are hash containers. A
+word leads to the container of everything that follows it; a container that
+grows too large bursts into one per second word. When a task's trie is full,
+whole subtrees leave it as sorted runs, the largest first. A run travels as
+packed arrays to the partition of its phrases' first two words, where the runs
+of all tasks are merged.
 """
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import text_slices
+from tillroll.llm.batches import bit_filter, text_slices
 from tillroll.llm.storage import written
 
 # A container with more phrases than this bursts.
 BURST = 4_096
-# Phrases that a task's trie holds before subtrees leave it: some 150 MB.
-TRIE_PHRASES = 1_000_000
+# Phrases that a task's trie holds before subtrees leave it: some 75 MB.
+TRIE_PHRASES = 500_000
 # Distinct words that a task numbers before it starts anew.
 NUMBERED_WORDS = 400_000
 # Bytes of text that are cut into words at a time.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
+# Hashes that a task holds before it hands them on.
+HELD_HASHES = 3_000_000
+# Bytes of text whose hashes one group adds up.
+TEXT_PER_GROUP = 1 << 21
+# Bytes of text whose runs are merged in one group.
+TEXT_PER_MERGE = 1 << 23
+# Bits of the filter per frequent phrase, and at most (64 MB).
+BITS_EACH, MOST_BITS = 16, 2**29
 # The phrases of one language are ranked in so many parts first.
 RANKED_PARTS = 64
 
-RUNS = "lang string, words int, phrase string, n long"
+RUNS = "part int, lang string, words int, phrases binary, counts binary"
+COUNTS = "lang string, words int, phrase string, n long"
 
 # Whatever ends a piece becomes a full stop, a tab becomes a space.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 _BREAK = 0
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordIds(dict):
-    """Numbers words as they come; 0 is the end of a piece."""
+    """Numbers words as they come and hashes each once; 0 is the end of a piece."""
 
-    def __init__(self) -> None:
+    def __init__(self, lang: str) -> None:
         super().__init__({b".": _BREAK})
+        self.hashes = array("Q", [0])
+        self.seed = xxhash.xxh32_intdigest(lang)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
         return number
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * _ODD
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _phrases(ids: WordIds, last: np.ndarray, block: bytes):
+    """The ids of a block after the two before it, and for one to three words
+    which places end a phrase and the phrases' hashes."""
+    split = block.replace(b".", b" . ").split()
+    new = np.concatenate([last, np.fromiter(map(ids.__getitem__, split), np.int64, len(split))])
+    a, b, c = new[:-2], new[1:-1], new[2:]
+    one = c != _BREAK
+    two = one & (b != _BREAK)
+    ends = one, two, two & (a != _BREAK)
+    word = np.frombuffer(ids.hashes, np.uint64)[new]
+    hashes, found = word[2:], []
+    for words, own in enumerate(ends, 1):
+        if words > 1:
+            hashes = _mixed(hashes) + word[3 - words : len(word) + 1 - words]
+        found.append((own, _mixed(hashes[own])))
+    return new, found
+
+
 class PhraseTrie:
     """Counts of phrases, as tries over the ids of their words.
 
@@ -111,7 +153,7 @@ class PhraseTrie:
             self.phrases -= size
             run.append((word, node))
             held += size
-            if held >= 100_000:
+            if held >= TRIE_PHRASES // 2:
                 yield self._sorted(run, held)
                 run, held = [], 0
         if run:
@@ -144,93 +186,232 @@ def _blocks(data: bytes) -> Iterator[bytes]:
         start = stop
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts of one language after the other, joined between two pieces."""
+    for part in text_slices(batches, BLOCK):
+        langs = part.column(0).dictionary_encode()
+        for at, lang in enumerate(langs.dictionary.to_pylist()):
+            own = part.column(1).filter(pc.equal(langs.indices, at))
+            yield lang, b".".join(own.cast(pa.binary()).fill_null(b"").to_pylist())
+
+
+def _hash_counts(groups: int, least: int):
+    """Tasks that count phrases by hash: (part, the hashes' lower halves, counts)."""
+
+    def handed_on(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        # Whatever reaches the threshold in one task has reached it for all.
+        counts = np.minimum(counts, least).astype(np.uint32)
+        low = hashes.astype(np.uint32)
+        part = (hashes >> np.uint64(32)).astype(np.int32)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        bounds = list(zip(starts.tolist(), [*starts[1:].tolist(), len(part)]))
+        for at in range(0, len(bounds), 1_000):
+            own = bounds[at : at + 1_000]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(part[[start for start, _ in own]]),
+                    pa.array([low[start:stop].tobytes() for start, stop in own]),
+                    pa.array([counts[start:stop].tobytes() for start, stop in own]),
+                ],
+                ["part", "hashes", "counts"],
+            )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, ids = [], 0, {}
+        for lang, text in _by_language(batches):
+            last = np.zeros(2, np.int64)
+            for block in _blocks(text.lower().translate(_MARKS)):
+                if lang not in ids or sum(map(len, ids.values())) > NUMBERED_WORDS:
+                    # Only hashes count here: words may get new numbers, but
+                    # the two before this block must keep theirs.
+                    known = ids.get(lang)
+                    ids = {lang: WordIds(lang)} if known else ids | {lang: WordIds(lang)}
+                    last = _carried(known, ids[lang], last)
+                new, found = _phrases(ids[lang], last, block)
+                last = new[-2:]
+                for _, hashes in found:
+                    part = (hashes >> np.uint64(32)) % np.uint64(groups)
+                    held.append(part << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))
+                    size += len(hashes)
+                if size > HELD_HASHES:
+                    yield from handed_on(held)
+                    held, size = [], 0
+        if held:
+            yield from handed_on(held)
+
+    return count
+
+
+def _carried(known: WordIds | None, ids: WordIds, last: np.ndarray) -> np.ndarray:
+    """Word ids in another numbering."""
+    if known is None or not last.any():
+        return last
+    spelled = list(known)
+    return np.array([ids[spelled[i]] for i in last.tolist()])
+
+
+def _spots(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two places of each hash in the filter."""
+    return tuple((h % np.uint64(bits)).astype(np.int64) for h in (_mixed(hashes), _mixed(~hashes)))
+
+
+def _often(least: int):
+    """The hashes of one part that all tasks together counted ``least`` times."""
+
+    def add_up(table: pa.Table) -> pa.Table:
+        hashes, counts = (
+            np.frombuffer(b"".join(table[name].to_pylist()), np.uint32) for name in ("hashes", "counts")
+        )
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        starts = np.flatnonzero(np.diff(hashes.astype(np.int64), prepend=-1))
+        often = hashes[starts[np.add.reduceat(counts.astype(np.int64), starts) >= least]]
+        part = int(table["part"][0].as_py()) << 32
+        return pa.table({"hash": pa.array(often.astype(np.int64) + part)})
+
+    return add_up
+
+
+class Frequent:
+    """A filter that lets every frequent phrase through, and few others."""
+
+    def __init__(self, texts: DataFrame, groups: int, least: int) -> None:
+        self.groups = groups
+        hashed = texts.mapInArrow(_hash_counts(groups, least), "part int, hashes binary, counts binary")
+        often = written(hashed.groupBy("part").applyInArrow(_often(least), "hash long"), "frequent")
+        self.bits = min(MOST_BITS, 2 ** math.ceil(math.log2(BITS_EACH * often.count() + 2**15)))
+        bits = self.bits
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                spots = _spots(batch.column(0).to_numpy().astype(np.uint64), bits)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(spots))], ["place"])
+
+        self.filter = np.frombuffer(bit_filter(often.mapInArrow(places, "place long"), bits), np.uint8)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        part = (hashes >> np.uint64(32)) % np.uint64(self.groups)
+        hit = np.ones(len(hashes), np.uint8)
+        for spot in _spots(part << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF), self.bits):
+            hit &= self.filter[spot >> 3] >> (spot & 7).astype(np.uint8)
+        return (hit & 1).astype(bool)
+
+
 class LanguageCounts:
-    """All phrases that one task has met in one language."""
+    """The phrases that one task has met in one language and that may be frequent."""
 
-    def __init__(self, lang: str) -> None:
-        self.lang = lang
+    def __init__(self, lang: str, frequent: Frequent | None, parts: int) -> None:
+        self.lang, self.frequent, self.parts = lang, frequent, parts
         self.start_anew()
 
     def start_anew(self) -> None:
-        self.ids, self.trie = WordIds(), PhraseTrie()
-        self.words = np.zeros(0, np.int64)
+        self.ids, self.trie, self.total = WordIds(self.lang), PhraseTrie(), 0
 
     def add(self, text: bytes) -> Iterator[pa.RecordBatch]:
         last = np.zeros(2, np.int64)
         for block in _blocks(text.lower().translate(_MARKS)):
-            split = block.replace(b".", b" . ").split()
-            new = np.fromiter(map(self.ids.__getitem__, split), np.int64, len(split))
-            seen = np.bincount(new, minlength=len(self.ids))
-            seen[: len(self.words)] += self.words
-            self.words = seen
-            # A phrase is counted where its last word stands.
-            ids = np.concatenate([last, new])
-            a, b, c = ids[:-2], ids[1:-1], ids[2:]
-            pair = (b != _BREAK) & (c != _BREAK)
-            triple = pair & (a != _BREAK)
-            self.trie.add(
-                np.concatenate([b[pair], a[triple]]),
-                np.concatenate([c[pair] << 32, b[triple] << 32 | c[triple]]),
-            )
+            ids, found = _phrases(self.ids, last, block)
+            self.total += len(found[0][1])
+            first, rest = [], []
+            for words, (ends, hashes) in enumerate(found, 1):
+                own = np.flatnonzero(ends)
+                if self.frequent:
+                    own = own[self.frequent.passes(hashes)]
+                first.append(ids[own + 3 - words])
+                second = ids[own + 4 - words] if words > 1 else 0 * own
+                rest.append(second << 32 | (ids[own + 2] if words > 2 else 0))
+            self.trie.add(np.concatenate(first), np.concatenate(rest))
             last = ids[-2:]
             if self.trie.phrases > TRIE_PHRASES:
                 yield from self._runs(TRIE_PHRASES // 2)
             if len(self.ids) > NUMBERED_WORDS:
+                known = self.ids
                 yield from self.finish()
-                last = np.fromiter(map(self.ids.__getitem__, self._named(last)), np.int64, 2)
-
-    def _named(self, ids: np.ndarray) -> list[bytes]:
-        return [self.spelled[i] for i in ids.tolist()]
+                last = _carried(known, self.ids, last)
 
     def _runs(self, keep: int) -> Iterator[pa.RecordBatch]:
         spelled = pa.array(list(self.ids), pa.binary())
+        hashes = np.frombuffer(self.ids.hashes, np.uint64)
         for first, rest, counts in self.trie.leave(keep):
-            third = rest & 0xFFFFFFFF
-            for longer in (False, True):
-                own = (third > 0) == longer
-                parts = [first[own], rest[own] >> 32, *([third[own]] if longer else [])]
-                phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(p)) for p in parts], b" ")
-                yield self._batch(len(parts), phrase, counts[own])
-
-    def _batch(self, words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+            second, third = rest >> 32, rest & 0xFFFFFFFF
+            length = 1 + (second > 0) + (third > 0)
+            part = (_mixed(_mixed(hashes[first]) + hashes[second]) % np.uint64(self.parts)).astype(np.int32)
+            order = np.lexsort((length, part))
+            for words in (1, 2, 3):
+                own = order[length[order] == words]
+                ids = [pa.array(place[own]) for place in (first, second, third)[:words]]
+                phrases = pc.binary_join_element_wise(*[spelled.take(i) for i in ids], b" ")
+                yield self._batch(words, part[own], phrases, counts[own])
+
+    def _batch(self, words: int, part: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        """One row per part: no word holds a line end, so one parts two phrases."""
+        starts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        number = len(starts) - 1
+        packed = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), phrases), b"\n")
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([self.lang], pa.string()).take(pa.array(np.zeros(len(counts), np.int32))),
-                pa.array(np.full(len(counts), words, np.int32)),
-                phrases.cast(pa.string()),
-                pa.array(counts),
+                pa.array(part[starts[:-1]]),
+                pa.array([self.lang] * number, pa.string()),
+                pa.array([words] * number, pa.int32()),
+                packed,
+                pa.array([counts[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()),
             ],
-            ["lang", "words", "phrase", "n"],
+            ["part", "lang", "words", "phrases", "counts"],
         )
 
     def finish(self) -> Iterator[pa.RecordBatch]:
-        """Everything still held; a row of 0 words tells how many there were."""
+        """Everything still held; a row of 0 words tells how many words there were."""
         yield from self._runs(0)
-        self.spelled = list(self.ids)
-        # Words carried over from an earlier block may not have been counted yet.
-        counts = np.pad(self.words, (0, len(self.spelled) - len(self.words)))[1:]
-        yield self._batch(1, pa.array(self.spelled[1:], pa.binary()), counts)
-        yield self._batch(0, pa.array([b""], pa.binary()), counts.sum(keepdims=True))
+        yield self._batch(0, np.zeros(1, np.int32), pa.array([b""]), np.array([self.total]))
         self.start_anew()
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, LanguageCounts] = {}
-    for part in text_slices(batches, BLOCK):
-        langs = part.column(0).dictionary_encode()
-        for at, lang in enumerate(langs.dictionary.to_pylist()):
-            own = part.column(1).filter(pc.equal(langs.indices, at))
-            texts = own.cast(pa.binary()).fill_null(b"").to_pylist()
-            counts = held.get(lang) or held.setdefault(lang, LanguageCounts(lang))
-            yield from counts.add(b".".join(texts))
+def _count_texts(frequent: Frequent | None, parts: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, LanguageCounts] = {}
+        for lang, text in _by_language(batches):
+            if lang not in held:
+                held[lang] = LanguageCounts(lang, frequent, parts)
+            yield from held[lang].add(text)
             # All languages of a task share the room of one trie.
             while sum(c.trie.phrases for c in held.values()) > TRIE_PHRASES or (
                 sum(len(c.ids) for c in held.values()) > NUMBERED_WORDS
             ):
                 largest = max(held, key=lambda name: held[name].trie.phrases + len(held[name].ids))
                 yield from held.pop(largest).finish()
-    for counts in held.values():
-        yield from counts.finish()
+        for counts in held.values():
+            yield from counts.finish()
+
+    return count
+
+
+def _merge_runs(least: int):
+    """The phrases of one part that all tasks together met ``least`` times."""
+
+    def merge(runs: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(runs["phrases"].combine_chunks(), b"\n")
+        row = pc.list_parent_indices(phrases)
+        found = pa.table(
+            {
+                "lang": runs["lang"].combine_chunks().dictionary_encode().take(row),
+                "words": runs["words"].take(row),
+                "phrase": phrases.flatten(),
+                "n": np.frombuffer(b"".join(runs["counts"].to_pylist()), np.int64),
+            }
+        )
+        merged = found.group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")])
+        merged = merged.filter(pc.or_(pc.greater_equal(merged["n_sum"], least), pc.equal(merged["words"], 0)))
+        return pa.table(
+            {
+                "lang": merged["lang"].cast(pa.string()),
+                "words": merged["words"],
+                "phrase": merged["phrase"].cast(pa.string()),
+                "n": merged["n_sum"],
+            }
+        )
+
+    return merge
 
 
 def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
@@ -239,9 +420,10 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     texts = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text"
     )
-    runs = texts.mapInArrow(_count_texts, RUNS)
-    merged = runs.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    return merged.where((F.col("n") >= least) | (F.col("words") == 0))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    frequent = Frequent(texts, min(2**31 - 1, 256 + size // TEXT_PER_GROUP), least)
+    runs = texts.mapInArrow(_count_texts(frequent, 16 + size // TEXT_PER_MERGE), RUNS)
+    return runs.groupBy("part").applyInArrow(_merge_runs(least), COUNTS)
 
 
 def collocations(documents: DataFrame, least: int = 10, top: int = 2_000) -> DataFrame:
