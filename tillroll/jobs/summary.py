@@ -225,3 +225,10 @@ def summary_backfill_resume(
     with ThreadPoolExecutor(max_workers=max(1, parallel_passes)) as pool:
         list(pool.map(one_pass, todo))
     return read_summary(spark, summary_path)
+
+
+def province_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and distinct buyers per calendar day and province."""
+    return market_plans.province_daily_sales(
+        scan_sales_lines(spark, tables_dir), scan_customers(spark, tables_dir), scan_calendar(spark, tables_dir)
+    )

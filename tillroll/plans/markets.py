@@ -149,3 +149,62 @@ def product_year_over_year(lines: DataFrame, calendar: DataFrame) -> DataFrame:
         rank("amount").alias("product_rank"),
         rank("prior").alias("prior_product_rank"),
     )
+
+
+# Longest interval, in days, of each band but the last.
+INTERVAL_BANDS = {"days_1": 1, "days_2_to_7": 7, "days_8_to_30": 30, "days_31_to_90": 90}
+
+
+def purchase_interval_by_territory(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per territory, how many of its buyers' intervals between consecutive order days
+    last 1, 2 to 7, 8 to 30, 31 to 90 and more than 90 days.
+
+    A buyer's intervals count once in each territory that the register lists
+    them in. Buyers are reduced to their distinct days, then to one row of
+    band counts, before they meet the register.
+    """
+    buyer_days = (
+        lines.where(F.col("customer_key").isNotNull() & F.col("create_date").isNotNull())
+        .select("customer_key", "create_date")
+        .distinct()
+    )
+    previous = F.lag("create_date").over(Window.partitionBy("customer_key").orderBy("create_date"))
+    intervals = buyer_days.select("customer_key", F.date_diff("create_date", previous).alias("days"))
+    bands, longest = [], 0
+    for name, upper in INTERVAL_BANDS.items():
+        bands.append(F.count_if((F.col("days") > longest) & (F.col("days") <= upper)).alias(name))
+        longest = upper
+    bands.append(F.count_if(F.col("days") > longest).alias("days_over_90"))
+    per_buyer = intervals.where(F.col("days").isNotNull()).groupBy("customer_key").agg(*bands)
+    places = (
+        customers.where(F.col("customer_key").isNotNull() & F.col("chinese_territory").isNotNull())
+        .select("customer_key", "chinese_territory")
+        .distinct()
+    )
+    totals = [F.sum(name).alias(name) for name in (*INTERVAL_BANDS, "days_over_90")]
+    return per_buyer.join(places, "customer_key").groupBy("chinese_territory").agg(*totals)
+
+
+def province_daily_sales(lines: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per calendar day and province, revenue and distinct buyers over pairs of a line
+    and a register row of equal customer key (NULL matching NULL).
+
+    A line counts once per register row, as in the product and place summary.
+    Lines are first reduced to one row per buyer and day, so the wholesale
+    account brings at most one row per day to the join.
+    """
+    buyer_days = (
+        lines.join(F.broadcast(calendar.select("create_date").distinct()), "create_date", "left_semi")
+        .groupBy("customer_key", "create_date")
+        .agg(F.sum("unit_price").alias("_amount"))
+    )
+    places = (
+        customers.where(F.col("chinese_province").isNotNull())
+        .groupBy(F.col("customer_key").alias("_ckey"), "chinese_province")
+        .agg(F.count("*").alias("listings"))
+    )
+    pairs = buyer_days.join(places, buyer_days["customer_key"].eqNullSafe(places["_ckey"]), "inner")
+    amount = F.coalesce(F.sum(F.col("_amount") * F.col("listings")), F.lit(0).cast("decimal(38,4)"))
+    return pairs.groupBy("create_date", "chinese_province").agg(
+        money(amount).alias("sum_amount"), F.count("customer_key").alias("sum_order")
+    )
