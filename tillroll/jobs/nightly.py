@@ -12,22 +12,13 @@ from tillroll.jobs.quality import reporting_day
 from tillroll.jobs.summary import summary_for_today
 from tillroll.operators.daily import daily_totals, with_calendar, with_change_on_previous, with_goals
 from tillroll.operators.periods import growth_matrix, period_vs_prior
-from tillroll.plans.calendar import flag_rules
+from tillroll.plans.calendar import calendar_for
 from tillroll.plans.periods import MATRIX_COLUMNS
-from tillroll.schemas import DAILY_REPORT_COLUMNS, FLAG_COLUMNS
+from tillroll.schemas import DAILY_REPORT_COLUMNS
 from tillroll.sinks.files import append_table, export_csv, snapshot
 from tillroll.sources.tables import scan_calendar, scan_sales_lines
 
 
-def calendar_for(calendar: DataFrame, as_of: str) -> DataFrame:
-    """The stored calendar's days up to ``as_of`` with flags re-derived for that reporting day."""
-    as_of_col = F.lit(as_of).cast("date")
-    rules = flag_rules(F.col("create_date"), as_of_col)
-    return calendar.where(F.col("create_date") <= as_of_col).select(
-        "create_date", *[rules[name].alias(name) for name in FLAG_COLUMNS]
-    )
-
-
 def nightly_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -41,11 +32,11 @@ def nightly_refresh(
 
     1. Build the daily report once from the sales lines and keep it as a run
        snapshot, together with each day's exact decimal revenue.
-    2. Append it to ``dw_order_by_day`` under ``reporting_dir`` and export it as CSV.
-    3. Compare the five periods with the days 365 days earlier from that
-       snapshot (no second pass over the lines), append the matrix to
-       ``dw_amount_diff`` and export it.
-    4. Replace the reporting day in the day-partitioned product and place summary.
+    2. Compare the five periods with the days 365 days earlier from that
+       snapshot (no second pass over the lines) and keep the matrix.
+    3. Replace the reporting day in the day-partitioned product and place summary.
+    4. Append the report to ``dw_order_by_day`` and the matrix to
+       ``dw_amount_diff`` under ``reporting_dir``, and export both as CSV.
 
     Without ``as_of``, the reporting day is the stored calendar's day flagged
     today and the stored flags are used; with it, flags are re-derived.
@@ -72,15 +63,16 @@ def nightly_refresh(
     built = with_change_on_previous(with_calendar(with_goals(days, seed), calendar))
     kept = snapshot(built.select(*DAILY_REPORT_COLUMNS, "amount"), f"{run}/report")
 
-    # Replacing a day can be repeated, appending cannot: the appends come last.
+    period_totals = period_vs_prior(kept, ["amount", "sum_order"])
+    matrix = snapshot(growth_matrix(period_totals, [], "amount", "sum_order").select(*MATRIX_COLUMNS), f"{run}/matrix")
+
+    # Replacing a day can be repeated, appending cannot: the appends come last,
+    # when everything they add has been computed.
     summary_for_today(spark, tables_dir, as_of, summary_path, calendar=calendar)
 
     report = kept.select(*DAILY_REPORT_COLUMNS)
     append_table(as_stored_rows(report), f"{reporting_dir}/dw_order_by_day")
     export_csv(report, f"{export_dir}/daily_report")
-
-    period_totals = period_vs_prior(kept, ["amount", "sum_order"])
-    matrix = snapshot(growth_matrix(period_totals, [], "amount", "sum_order").select(*MATRIX_COLUMNS), f"{run}/matrix")
     append_table(matrix, f"{reporting_dir}/dw_amount_diff")
     export_csv(matrix, f"{export_dir}/year_over_year")
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillroll import settings
 from tillroll.plans import calendar as calendar_plans
 from tillroll.plans import quality as plans
+from tillroll.plans import register
 from tillroll.schemas import SALES
+from tillroll.sinks.files import snapshot
 from tillroll.sources.tables import (
     scan_calendar,
     scan_calendar_text,
@@ -58,6 +60,13 @@ def sales_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.sales_without_customer(scan_sales_orders(spark, tables_dir), scan_customers(spark, tables_dir))
 
 
+def clean_customer_register(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the register with places in one spelling to ``output_dir``, replacing an
+    earlier copy there, and return it; the register itself is only read."""
+    output_dir = output_dir or f"{settings.run_folder(spark, 'clean_customer_register')}/customers"
+    return snapshot(register.clean_customer_register(scan_customers(spark, tables_dir)), output_dir)
+
+
 def duplicate_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register keys listed more than once, their places and the lines they multiply."""
     return plans.duplicate_customer_keys(scan_customers(spark, tables_dir), scan_sales_lines(spark, tables_dir))

@@ -77,8 +77,9 @@ def buyer_retention_by_month(lines: DataFrame, customers: DataFrame, calendar: D
     every territory the register lists them in. The buyer-month pairs are
     deduplicated before the shuffle, so each buyer adds at most one row per
     month however many lines they have; whether they came back is the next
-    of their own active months, read in one scan of the lines. For the latest
-    month the following month may still be open, so its retention is a floor.
+    of their own active months, read in one scan of the lines. Where the
+    calendar does not hold the whole following month, nobody can tell yet who
+    came back, and both retention columns are NULL.
     """
     active = (
         lines.where(F.col("customer_key").isNotNull())
@@ -102,12 +103,14 @@ def buyer_retention_by_month(lines: DataFrame, customers: DataFrame, calendar: D
         F.count("*").alias("buyers"),
         F.count("_returned").alias("retained_buyers"),
     )
+    last_day = calendar.select(F.max("create_date")).scalar()
+    is_over = F.last_day(F.add_months("sales_month", 1)) <= last_day
     return counts.select(
         "sales_month",
         "chinese_territory",
         "buyers",
-        "retained_buyers",
-        safe_ratio(F.col("retained_buyers"), F.col("buyers")).alias("retention_rate"),
+        F.when(is_over, F.col("retained_buyers")).alias("retained_buyers"),
+        F.when(is_over, safe_ratio(F.col("retained_buyers"), F.col("buyers"))).alias("retention_rate"),
     )
 
 
