@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import collocations, filter_audit, neighbour_search
+from tillroll.llm import collocations, filter_audit, neighbour_search, repeated_text
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, part string, n long, fails string"
 
@@ -223,3 +223,36 @@ def test_unusable_vectors_take_no_part(spark):
         (100, 1, 1, 1.0), (100, 2, 200, 2.0), (200, 1, 1, 1.0), (200, 2, 100, 2.0)
     ]
     assert neighbour_search.nearest(vectors.limit(0), vectors.limit(0), 10).count() == 0
+
+
+def test_common_strings_are_dealt_out_once_by_the_earliest_document():
+    draw = random.Random(2)
+    ids = np.array([7, 3, 9, 3, 5])
+    texts = [bytes(draw.choice(b"ab\0") for _ in range(60)) for _ in ids]
+    length, stretches, places = 4, [], set()
+    for text, data in enumerate(texts):
+        for start in (0, 20, 28):  # the last two touch
+            strings = 8
+            stretches.append((text, start, strings, data[start : start + strings + length - 1]))
+            places |= {(text, start + at) for at in range(strings)}
+
+    def string(text, start):
+        return texts[text][start : start + length]
+
+    earliest = {}
+    for text, start in places:
+        earliest[string(text, start)] = min(ids[text], earliest.get(string(text, start), 99))
+    columns, others, contents = repeated_text.dealt_strings(stretches, length, ids, 1000)
+    brought, later, groups = [], [], defaultdict(set)
+    for group, text, start, strings, more, content in zip(*(c.tolist() for c in columns), others, contents):
+        if content is None:
+            later += [(text, start + at) for at in range(strings)]
+            continue
+        starts = [start, *np.frombuffer(more or b"", np.int64).tolist()]
+        assert strings == 1 and {string(text, at) for at in starts} == {content}
+        brought += [(text, at) for at in starts]
+        groups[content].add(group)
+    first = {(text, start) for text, start in places if ids[text] == earliest[string(text, start)]}
+    assert sorted(brought) == sorted(first)
+    assert sorted(later) == sorted(places - first)
+    assert all(len(found) == 1 for found in groups.values())

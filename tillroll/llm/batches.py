@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,25 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             start = stop
 
 
+def handing_back(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The task, which ends by returning freed memory to the system.
+
+    Python workers are used again by later tasks and stages. What the C
+    libraries keep for themselves would otherwise add up in each of them.
+    """
+
+    def run(batches: Iterable) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
 def bit_filter(places: DataFrame, size: int) -> bytes:
     """``size`` bits, those in the column ``place`` being set: a bounded
     amount for the driver and the tasks, however many rows there are."""

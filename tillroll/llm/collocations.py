@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bit_filter, text_slices
+from tillroll.llm.batches import bit_filter, handing_back, text_slices
 from tillroll.llm.storage import written
 
 # A container with more phrases than this bursts.
@@ -278,7 +278,7 @@ class Frequent:
 
     def __init__(self, texts: DataFrame, groups: int, least: int) -> None:
         self.groups = groups
-        hashed = texts.mapInArrow(_hash_counts(groups, least), "part int, hashes binary, counts binary")
+        hashed = texts.mapInArrow(handing_back(_hash_counts(groups, least)), "part int, hashes binary, counts binary")
         often = written(hashed.groupBy("part").applyInArrow(_often(least), "hash long"), "frequent")
         self.bits = min(MOST_BITS, 2 ** math.ceil(math.log2(BITS_EACH * often.count() + 2**15)))
         bits = self.bits
@@ -422,7 +422,7 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = Frequent(texts, min(2**31 - 1, 256 + size // TEXT_PER_GROUP), least)
-    runs = texts.mapInArrow(_count_texts(frequent, 16 + size // TEXT_PER_MERGE), RUNS)
+    runs = texts.mapInArrow(handing_back(_count_texts(frequent, 16 + size // TEXT_PER_MERGE)), RUNS)
     return runs.groupBy("part").applyInArrow(_merge_runs(least), COUNTS)
 
 

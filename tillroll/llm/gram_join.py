@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bit_filter, text_slices
+from tillroll.llm.batches import bit_filter, handing_back, text_slices
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import written
 
@@ -94,7 +94,7 @@ def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nda
 
     rows = (
         documents.select("text")
-        .mapInArrow(often, "gram long, n long")
+        .mapInArrow(handing_back(often), "gram long, n long")
         .groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "gram")
@@ -133,7 +133,7 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        prefixes, "doc_id long, n long, content binary, marks array<long>, first array<long>"
+        handing_back(prefixes), "doc_id long, n long, content binary, marks array<long>, first array<long>"
     )
 
 
@@ -178,7 +178,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
         documents.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id IS NOT NULL")
         .select(place, "doc_id", "text")
-        .mapInArrow(fragments, "doc_id long, text long, n long, fragment int, grams array<long>")
+        .mapInArrow(handing_back(fragments), "doc_id long, text long, n long, fragment int, grams array<long>")
     )
     cut = written(cut, "gram-fragments")
     left, right = (

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import sentence_pieces
+from tillroll.llm.batches import handing_back, text_slices
 from tillroll.llm.storage import written
 
 LOG_10 = log(10)
@@ -69,7 +70,7 @@ def count_words(documents: DataFrame, training: Column) -> DataFrame:
 
     return (
         documents.select("text", F.coalesce(training, F.lit(False)).alias("learn"))
-        .mapInArrow(count, "word binary, trained long, total long")
+        .mapInArrow(handing_back(count), "word binary, trained long, total long")
         .groupBy("word")
         .agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
     )
@@ -133,7 +134,7 @@ def fit_lattice(counts: DataFrame, texts: int, model_path: str) -> PieceLattice:
     rows = (
         counts.where("trained > 0")
         .select("word", "trained")
-        .mapInPandas(count, "piece long, n long")
+        .mapInPandas(handing_back(count), "piece long, n long")
         .groupBy("piece")
         .agg(F.sum("n").alias("n"))
         .collect()
@@ -175,46 +176,56 @@ def score_documents(documents: DataFrame, training: Column, model_path: str) ->
     def lattice_score(words: pd.Series) -> pd.Series:
         return words.map(lattice.word).astype(float)
 
-    frequent = {
-        bytes(row["word"]): (row["trained"], lattice.word(bytes(row["word"])))
-        for row in counts.where(F.length("word") <= FREQUENT_BYTES)
+    often = (
+        counts.where(F.length("word") <= FREQUENT_BYTES)
         .where(F.col("total") >= total[2] / FREQUENT_SHARE)
-        .collect()
-    }
+        .select("word", "trained")
+        .toArrow()
+    )
+    frequent = often["word"].combine_chunks()
+    trained = often["trained"].to_numpy()
+    scores = np.array([lattice.word(word) for word in frequent.to_pylist()])
     names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "counts", "score"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row of sums for a text's frequent words, one per other word."""
-        number = {word: i for i, word in enumerate(frequent)}
-        trained = np.array([n for n, _ in frequent.values()], dtype=np.int64)
+        number = {word: i for i, word in enumerate(frequent.to_pylist())}
         logs = np.log10(trained + 1.0)
-        scores = np.array([s for _, s in frequent.values()])
-        for batch in batches:
-            rows = []
-            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for part in text_slices(batches, 2_000_000):
+            sums, rest, times, sizes = [], [], [], []
+            for text in part.column(2).to_pylist():
                 words = words_of(text)
                 found = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
-                rest = Counter(w for w, i in zip(words, found.tolist(), strict=True) if i < 0)
+                others = Counter(w for w, i in zip(words, found.tolist(), strict=True) if i < 0)
                 found = found[found >= 0]
-                # A word never starts with a space: this key meets no other
-                # and spreads the rows of sums over all tasks.
-                rows.append(
-                    (row, doc_id, b" %d" % row, 1, len(words) + 1)
-                    + (int((trained[found] > 0).sum()) + (texts > 0),)
-                    + (float(logs[found].sum() + np.log10(texts + 1.0)),)
-                    + (float(scores[found].sum() + lattice.end / LOG_10),)
+                sums.append(
+                    (
+                        len(words) + 1,
+                        int((trained[found] > 0).sum()) + (texts > 0),
+                        float(logs[found].sum() + np.log10(texts + 1.0)),
+                        float(scores[found].sum() + lattice.end / LOG_10),
+                    )
+                )
+                rest += others
+                times += others.values()
+                sizes.append(len(others))
+            own = part.select([0, 1])
+            # A word never starts with a space: this key meets no other and
+            # spreads the rows of sums over all tasks.
+            keys = [b" %d" % row for row in own.column(0).to_pylist()]
+            ones, zeros = np.ones(len(keys), np.int64), np.zeros(len(rest))
+            columns = [*own.columns, keys, ones, *(np.array(c) for c in zip(*sums, strict=True))]
+            yield pa.RecordBatch.from_arrays(_columns(columns), names)
+            if rest:
+                own = own.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                yield pa.RecordBatch.from_arrays(
+                    _columns([*own.columns, rest, times, zeros, zeros, zeros, zeros]), names
                 )
-                rows += [(row, doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in rest.items()]
-                if len(rows) > 200_000:
-                    yield pa.RecordBatch.from_arrays(_columns(rows), names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays(_columns(rows), names)
 
     parts = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"
     ).mapInArrow(
-        look_up,
+        handing_back(look_up),
         "row long, doc_id long, word binary, times long, n_tokens long, n_known long, "
         "counts double, score double",
     )
@@ -248,6 +259,9 @@ def score_documents(documents: DataFrame, training: Column, model_path: str) ->
     )
 
 
-def _columns(rows: list[tuple]) -> list[pa.Array]:
+def _columns(columns: list) -> list[pa.Array]:
     kinds = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.float64(), pa.float64()]
-    return [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+    return [
+        c.cast(kind) if isinstance(c, pa.Array) else pa.array(c).cast(kind)
+        for c, kind in zip(columns, kinds, strict=True)
+    ]

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bit_filter, text_slices
+from tillroll.llm.batches import bit_filter, handing_back, text_slices
 from tillroll.llm.storage import written
 
 # Bytes of a sample; the strings must be longer.
@@ -47,6 +47,8 @@ DEALT_STRINGS = 1 << 17
 # Places of a sample within a slice are counted in steps of this size.
 COUNTED = 8
 PART = 1 << 15
+# Bytes of text whose samples are in memory at a time: eight bytes for each.
+SAMPLED_TOGETHER = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,6 +77,17 @@ def _least_samples(data: np.ndarray, length: int) -> np.ndarray:
 
 def string_samples(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each run of strings with one sample: text, first start and sample."""
+    found, begin, size = [], 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= SAMPLED_TOGETHER or end == len(texts):
+            text, start, samples = _samples_of(texts[begin:end], length)
+            found.append((text + begin, start, samples))
+            begin, size = end, 0
+    return tuple(map(np.concatenate, zip(*found))) if found else _samples_of([], length)
+
+
+def _samples_of(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.array([len(text) for text in texts])
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < length:
@@ -154,7 +167,7 @@ def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
 
     places = (
         texts.select("text")
-        .mapInArrow(listed, "group int, samples binary, more binary")
+        .mapInArrow(handing_back(listed), "group int, samples binary, more binary")
         .groupBy("group")
         .applyInArrow(shared, "place long")
     )
@@ -162,35 +175,44 @@ def shared_samples(texts: DataFrame, length: int, groups: int) -> bytes:
 
 
 def dealt_strings(
-    stretches: list[tuple[int, int, int, bytes]], ids: list[int], length: int, groups: int
-) -> Iterator[tuple[int, int, int, int, bytes | None, bytes | None]]:
+    stretches: list[tuple[int, int, int, bytes]], length: int, ids: np.ndarray, groups: int
+) -> tuple[list[np.ndarray], list[bytes | None], list[bytes | None]]:
     """The strings of (text, start, strings, content) stretches, one by one, as
-    (group, text, start, strings, others, content).
+    columns [group, text, start, strings], others and content.
 
     Equal strings are in one group. Only the earliest document brings a string
     there, once per text, with its other starts in ``others``; later documents
     of the list have runs without content.
     """
-    places: dict[bytes, dict[int, list[int]]] = {}
-    earliest: dict[bytes, int] = {}
-    for text, start, strings, content in stretches:
-        for at in range(strings):
-            string = content[at : at + length]
-            if ids[text] < earliest.get(string, ids[text] + 1):
-                earliest[string] = ids[text]
-                places[string] = {}
-            if ids[text] == earliest[string]:
-                places[string].setdefault(text, []).append(start + at)
-    for string, found in places.items():
-        group = crc32(string) % groups
-        for text, starts in found.items():
-            others = np.array(starts[1:], np.int64).tobytes() if starts[1:] else None
-            yield group, text, starts[0], 1, others, string
-    for text, start, strings, content in stretches:
-        later = [earliest[content[at : at + length]] < ids[text] for at in range(strings)]
-        edges = np.flatnonzero(np.diff([False, *later, False])).tolist()
-        for begin, end in zip(edges[::2], edges[1::2], strict=True):
-            yield (ids[text] + start) % groups, text, start + begin, end - begin, None, None
+    text, start, strings = (np.array(column, np.int64) for column in list(zip(*stretches))[:3])
+    held = np.frombuffer(b"".join(content for *_, content in stretches), np.uint8)
+    row = np.repeat(np.arange(len(strings)), strings)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    begin = np.cumsum(strings + length - 1) - strings - length + 1
+    windows = np.lib.stride_tricks.sliding_window_view(held, length)[begin[row] + step]
+    different, name = np.unique(windows.view(f"V{length}").ravel(), return_inverse=True)
+    text, start = text[row], start[row] + step
+    earliest = np.full(len(different), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, name, ids[text])
+
+    brought = np.flatnonzero(ids[text] == earliest[name])
+    brought = brought[np.lexsort((start[brought], text[brought], name[brought]))]
+    new = (np.diff(name[brought], prepend=-1) != 0) | (np.diff(text[brought], prepend=-1) != 0)
+    edges = np.append(np.flatnonzero(new), len(brought))
+    own, more = brought[edges[:-1]], start[brought]
+    content = different[name[own]].tolist()
+    others = [more[a + 1 : b].tobytes() if b - a > 1 else None for a, b in zip(edges[:-1], edges[1:])]
+    group = np.fromiter(map(crc32, content), np.int64, len(content)) % groups
+
+    later = np.append(np.append(0, earliest[name] < ids[text]), 0)
+    # A run ends with its stretch.
+    later_row = np.append(np.append(-1, row), -1)
+    begins = np.flatnonzero((later[1:-1] > 0) & ((later[:-2] == 0) | (later_row[:-2] != row)))
+    ends = np.flatnonzero((later[1:-1] > 0) & ((later[2:] == 0) | (later_row[2:] != row)))
+    known = (ids[text[begins]] + start[begins]) % groups, text[begins], start[begins], ends - begins + 1
+    single = group, text[own], start[own], np.ones(len(own), np.int64)
+    nothing = [None] * len(begins)
+    return [np.append(a, b) for a, b in zip(single, known)], others + nothing, content + nothing
 
 
 def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
@@ -207,11 +229,13 @@ def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
     names = ["group", "doc_id", "version", "start", "strings", "others", "content"]
     kinds = [pa.int32(), *[pa.int64()] * 4, *[pa.binary()] * 2]
 
-    def dealt_rows(dealt: list, ids: list[int], versions: list[int]) -> list[list]:
-        return [
-            [group, ids[text], versions[text], *rest]
-            for group, text, *rest in dealt_strings(dealt, ids, length, groups)
-        ]
+    def dealt_batch(dealt: list, ids: list[int], versions: list[int]) -> pa.RecordBatch:
+        ids, versions = np.array(ids, np.int64), np.array(versions, np.int64)
+        (group, text, start, strings), others, content = dealt_strings(dealt, length, ids, groups)
+        columns = (group, ids[text], versions[text], start, strings, others, content)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names
+        )
 
     def batch_of(rows: list[list]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
@@ -256,7 +280,7 @@ def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
                     for at in range(0, n, DEALT_STRINGS):
                         own = min(n - at, DEALT_STRINGS)
                         if waiting + own > DEALT_STRINGS:
-                            yield batch_of(dealt_rows(dealt, ids, versions))
+                            yield dealt_batch(dealt, ids, versions)
                             dealt, waiting = [], 0
                         dealt.append((t, a + at, own, content[at : at + own + length - 1]))
                         waiting += own
@@ -266,10 +290,12 @@ def shared_stretches(texts: DataFrame, length: int, size: int) -> DataFrame:
                 else:
                     rows.append([(ids[t] + a) % groups, ids[t], versions[t], a, n, None, None])
                     open_text, stop = t, a + n
-            yield batch_of(rows + dealt_rows(dealt, ids, versions))
+            yield batch_of(rows)
+            if dealt:
+                yield dealt_batch(dealt, ids, versions)
 
     return texts.select("doc_id", "version", "text").mapInArrow(
-        find,
+        handing_back(find),
         "group int, doc_id long, version long, start long, strings long, others binary, content binary",
     )
 

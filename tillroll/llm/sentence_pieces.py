@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from tillroll.llm.batches import text_slices
+from tillroll.llm.batches import handing_back, text_slices
 
 SPACE = "▁"
 # Values of the model file's enumerations.
@@ -255,5 +255,5 @@ def encode_documents(
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, ids array<int>, round_trip boolean, parity boolean"
+        handing_back(encode), "doc_id long, ids array<int>, round_trip boolean, parity boolean"
     )
