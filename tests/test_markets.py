@@ -71,7 +71,8 @@ def test_buyer_retention_counts_buyers_who_return_the_next_month(spark):
         for territory in territories.get(customer, ()):
             want[(month, territory)][0] += 1
             want[(month, territory)][1] += (customer, following) in active
-    expected = [(m, t, b, r, r / b) for (m, t), (b, r) in want.items()]
+    # April is not over in this calendar, so nobody can tell yet who came back in it.
+    expected = [(m, t, b, *((r, r / b) if m < D(2021, 3, 1) else (None, None))) for (m, t), (b, r) in want.items()]
     assert_same_rows(spark_rows(got), expected)
 
 

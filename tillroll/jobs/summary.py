@@ -18,9 +18,10 @@ from tillroll.jobs.quality import LOAD_WATERMARK, reporting_day
 from tillroll.plans import markets as market_plans
 from tillroll.plans import quality as quality_plans
 from tillroll.plans import summary as plans
-from tillroll.schemas import FLAG_COLUMNS, SUMMARY_COLUMNS
+from tillroll.schemas import CUSTOMER_PLACES, FLAG_COLUMNS, SUMMARY_COLUMNS
 from tillroll.sinks.files import list_markers, overwrite_days, path_exists, replace_days, snapshot, write_marker
 from tillroll.sources.tables import (
+    read_table,
     sales_in_date_range,
     scan_calendar,
     scan_customer_places,
@@ -232,3 +233,12 @@ def province_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_plans.province_daily_sales(
         scan_sales_lines(spark, tables_dir), scan_customers(spark, tables_dir), scan_calendar(spark, tables_dir)
     )
+
+
+def sales_by_place_at_order_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, buyers and revenue per day and place, each line where its buyer lived then."""
+    return market_plans.sales_by_place_at_order_day(
+        scan_sales_lines(spark, tables_dir),
+        read_table(spark, tables_dir, "ods_customer_places", CUSTOMER_PLACES),
+        scan_calendar(spark, tables_dir),
+    )

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import money, safe_ratio
+from tillroll.functions.columns import money, revenue_total, safe_ratio
+from tillroll.schemas import PLACE_COLUMNS
 
 PRIOR_YEAR_DAYS = 365
 
@@ -211,3 +212,41 @@ def province_daily_sales(lines: DataFrame, customers: DataFrame, calendar: DataF
     return pairs.groupBy("create_date", "chinese_province").agg(
         money(amount).alias("sum_amount"), F.count("customer_key").alias("sum_order")
     )
+
+
+def sales_by_place_at_order_day(lines: DataFrame, places: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue per calendar day and place, each line counted once,
+    where its buyer lived on the order day.
+
+    Of a customer's places the one with the latest ``valid_from`` on or before
+    the order day holds, then the greatest ``listing_id``; a missing
+    ``valid_from`` comes before every day. Lines without such a place, or
+    without a buyer, have NULL places, so a day's revenue adds up to the daily
+    report's.
+
+    The place is looked up once per buyer and day. Lines meet it by buyer and
+    day, so the wholesale account's lines spread over its order days.
+    """
+    dated = lines.join(F.broadcast(calendar.select("create_date").distinct()), "create_date", "left_semi")
+    order_lines = dated.groupBy("create_date", "customer_key", "sales_order_key").agg(
+        F.sum("unit_price").alias("_amount")
+    )
+    buyer_days = dated.where(F.col("customer_key").isNotNull()).select("customer_key", "create_date").distinct()
+    start = F.coalesce("valid_from", F.lit("0001-01-01").cast("date"))
+    listed = places.select("customer_key", start.alias("_from"), "listing_id", F.struct(*PLACE_COLUMNS).alias("_place"))
+    held = (
+        buyer_days.join(listed, "customer_key")
+        .where(F.col("_from") <= F.col("create_date"))
+        .groupBy("customer_key", "create_date")
+        .agg(F.max_by("_place", F.struct("_from", "listing_id")).alias("_place"))
+    )
+    return (
+        order_lines.join(held, ["customer_key", "create_date"], "left")
+        .select("*", *[F.col("_place")[name].alias(name) for name in PLACE_COLUMNS])
+        .groupBy("create_date", *PLACE_COLUMNS)
+        .agg(
+            F.count_distinct("sales_order_key").alias("order_num"),
+            F.count_distinct("customer_key").alias("customer_num"),
+            money(revenue_total("_amount")).alias("sum_amount"),
+        )
+    )

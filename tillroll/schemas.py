@@ -74,6 +74,16 @@ CUSTOMERS = _struct(
     ("chinese_city", StringType()),
 )
 
+# Places of customers over time: each holds from its first day until the next one's.
+CUSTOMER_PLACES = _struct(
+    ("listing_id", LongType()),
+    ("customer_key", LongType()),
+    ("valid_from", DateType()),
+    ("chinese_territory", StringType()),
+    ("chinese_province", StringType()),
+    ("chinese_city", StringType()),
+)
+
 PLACE_COLUMNS = ["chinese_territory", "chinese_province", "chinese_city"]
 
 # The calendar as stored: its day is yyyy-MM-dd text.
@@ -169,6 +179,7 @@ __all__ = [
     "CALENDAR",
     "CALENDAR_STORED",
     "CUSTOMERS",
+    "CUSTOMER_PLACES",
     "DAILY_REPORT",
     "DAILY_REPORT_COLUMNS",
     "DAILY_REPORT_STORED",
