@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import collocations, filter_audit, neighbour_search, repeated_text
+from tillroll.llm import collocations, filter_audit, neighbour_search, repeated_text, secret_scan
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, part string, n long, fails string"
 
@@ -256,3 +257,12 @@ def test_common_strings_are_dealt_out_once_by_the_earliest_document():
     assert sorted(brought) == sorted(first)
     assert sorted(later) == sorted(places - first)
     assert all(len(found) == 1 for found in groups.values())
+
+
+def test_an_open_key_line_costs_no_memory():
+    """Made up: the first line of a key, with a very long text after it."""
+    text = "-----BEGIN PRIVATE KEY-----\n" + "river stone - lamp " * 300_000
+    tracemalloc.start()
+    assert secret_scan.find_secrets(text) == []
+    assert tracemalloc.get_traced_memory()[1] < len(text)
+    tracemalloc.stop()

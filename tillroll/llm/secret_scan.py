@@ -30,9 +30,8 @@ SHORTEST_VALUE = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-ARMOURED_KEY = re.compile(
-    r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----((?:[^-]|-(?!----))+)-----END \1PRIVATE KEY-----"
-)
+DASHES = "-----"
+KEY_START = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----")
 # Line ends and slashes as JSON and environment files write them.
 ESCAPE = re.compile(r"\\+(?:[nrt]|(?=[/\s]))")
 CIPHER_LINE = re.compile(r"DEK-Info:\s*[A-Z0-9-]+,\s*[0-9A-Fa-f]{16,}")
@@ -112,6 +111,21 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def armoured_keys(text: str) -> list[tuple[int, int]]:
+    """Where keys between their first and last line stand.
+
+    The next dashes after a first line must be those of its last line, so a
+    text is read once however many lines are left open.
+    """
+    found = []
+    for first in KEY_START.finditer(text):
+        stop = text.find(DASHES, first.end())
+        last = f"-----END {first[1]}PRIVATE KEY-----"
+        if stop > 0 and text.startswith(last, stop) and is_armoured_key(text[first.end() : stop]):
+            found.append((first.start(), stop + len(last)))
+    return found
+
+
 def is_armoured_key(body: str) -> bool:
     """Whether the text between a private key's first and last line is one.
 
@@ -147,7 +161,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     ]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
-    keys = [m.span() for m in ARMOURED_KEY.finditer(text) if is_armoured_key(m[2])]
+    keys = armoured_keys(text)
     for candidate in ENCODED.finditer(text):
         if is_private_key(decoded(candidate[0])):
             keys.append(candidate.span())
