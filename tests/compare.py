@@ -10,7 +10,14 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["ods_sales_orders", "ods_customer", "dim_date_df", "dw_order_by_day", "ods_customer_places"]
+TABLES = [
+    "ods_sales_orders",
+    "ods_customer",
+    "dim_date_df",
+    "dw_order_by_day",
+    "ods_customer_places",
+    "ods_sales_line_changes",
+]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

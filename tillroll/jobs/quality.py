@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll import settings
 from tillroll.plans import calendar as calendar_plans
 from tillroll.plans import quality as plans
-from tillroll.plans import register
+from tillroll.plans import register, unusual
 from tillroll.schemas import SALES
 from tillroll.sinks.files import snapshot
 from tillroll.sources.tables import (
@@ -115,3 +115,16 @@ def reporting_day(spark: SparkSession, tables_dir: str) -> str:
     if row is None or row[0] is None:
         raise ValueError("the calendar flags no day as today")
     return row[0].isoformat()
+
+
+def unusual_sales_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a territory or a category sold implausibly little or much.
+
+    The totals per day are written to the shared folder once, since each day is
+    also compared with the year before.
+    """
+    days = unusual.series_days(
+        scan_sales_lines(spark, tables_dir), scan_customers(spark, tables_dir), scan_calendar(spark, tables_dir)
+    )
+    stored = snapshot(days, f"{settings.run_folder(spark, 'unusual_sales_days')}/days")
+    return unusual.unusual_sales_days(stored)

@@ -84,6 +84,16 @@ CUSTOMER_PLACES = _struct(
     ("chinese_city", StringType()),
 )
 
+# Numbered changes to order lines, each holding the whole line in one version.
+LINE_CHANGES = _struct(
+    ("change_id", LongType()),
+    ("sales_order_key", LongType()),
+    ("line_number", IntegerType()),
+    ("version", IntegerType()),
+    ("is_cancelled", IntegerType()),
+    *((f.name, f.dataType) for f in SALES.fields if f.name != "sales_order_key"),
+)
+
 PLACE_COLUMNS = ["chinese_territory", "chinese_province", "chinese_city"]
 
 # The calendar as stored: its day is yyyy-MM-dd text.
@@ -185,6 +195,7 @@ __all__ = [
     "DAILY_REPORT_STORED",
     "FLAG_COLUMNS",
     "GROWTH_COLUMNS",
+    "LINE_CHANGES",
     "PERIODS",
     "PLACE_COLUMNS",
     "SALES",

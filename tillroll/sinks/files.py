@@ -87,10 +87,6 @@ def list_markers(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isFile()}
 
 
-def _day_path(path: str, day) -> str:
-    return f"{path.rstrip('/')}/create_date={day}"
-
-
 def replace_days(
     df: DataFrame,
     path: str,
@@ -114,21 +110,31 @@ def replace_days(
 def overwrite_days(staged: DataFrame, path: str, chosen: Column) -> DataFrame:
     """Make the stored days for which ``chosen`` holds equal to ``staged``, whose
     rows are all of such days; returns ``staged``."""
+    return overwrite_partitions(staged, path, ["create_date"], chosen)
+
+
+def overwrite_partitions(staged: DataFrame, path: str, keys: list[str], chosen: Column) -> DataFrame:
+    """Make the partitions by ``keys`` for which ``chosen`` holds equal to ``staged``,
+    whose rows are all of such partitions; returns ``staged``.
+
+    Partitions left without rows get an empty file of the table's schema.
+    """
     spark = staged.sparkSession
-    data_columns = [c for c in staged.columns if c != "create_date"]
+    data_columns = [c for c in staged.columns if c not in keys]
 
     (
-        staged.select(*data_columns, "create_date")
+        staged.select(*data_columns, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("create_date")
+        .partitionBy(*keys)
         .parquet(path)
     )
 
-    stored_days = spark.read.schema(staged.schema).parquet(path).where(chosen).select("create_date").distinct()
-    emptied = stored_days.join(staged.select("create_date").distinct(), "create_date", "left_anti")
+    stored = spark.read.schema(staged.schema).parquet(path).where(chosen).select(*keys).distinct()
+    emptied = stored.join(staged.select(*keys).distinct(), keys, "left_anti")
     empty = staged.select(*data_columns).limit(0)
     for row in emptied.collect():
-        # Bounded by the number of days chosen.
-        empty.write.mode("overwrite").parquet(_day_path(path, row["create_date"]))
+        # Bounded by the number of partitions chosen.
+        folder = "/".join(f"{key}={row[key]}" for key in keys)
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
     return staged

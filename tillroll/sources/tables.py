@@ -45,6 +45,11 @@ def sales_in_date_range(spark: SparkSession, tables_dir: str, start: str, end: s
     )
 
 
+def scan_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All numbered changes to order lines, those sent again included."""
+    return read_table(spark, tables_dir, "ods_sales_line_changes", schemas.LINE_CHANGES)
+
+
 def scan_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ods_customer", schemas.CUSTOMERS)
 
