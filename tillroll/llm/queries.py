@@ -131,13 +131,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored items, the last sentence of each being its answer."""
-    answer = F.regexp_extract("text", r"([^.!?\n]*[.!?\s]*)$", 1)
-    return (
-        _table(spark, tables_dir, "benchmark")
-        .withColumn("answer", answer)
-        .withColumn("question", F.expr("left(text, length(text) - length(answer))"))
-        .select("item_id", "question", "answer")
+    """The stored items. They have no answers of their own, so all of an item's
+    text is its question: one changed word then weighs the same anywhere."""
+    return _table(spark, tables_dir, "benchmark").select(
+        "item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
     )
 
 

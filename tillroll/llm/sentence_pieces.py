@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -215,9 +216,6 @@ class WordEncoder:
         ]
         return ids, whole, [not unlike or unlike.isdisjoint(own) for own in words]
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
-
 
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> WordEncoder:
@@ -225,6 +223,28 @@ def _encoder(content: bytes) -> WordEncoder:
     return WordEncoder(content)
 
 
+def decode_ids(ids: Column, model_path: str) -> Column:
+    """The text that a column of piece ids stands for; null stays null.
+
+    Ids that the model doesn't have fail the query.
+    """
+    with open(model_path, "rb") as file:
+        content = file.read()
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = build_tokenizer(read_model(content))
+        size = tokenizer.get_vocab_size()
+        for batch in batches:
+            known = batch.dropna()
+            if any(len(own) and not 0 <= own.min() <= own.max() < size for own in known):
+                raise ValueError(f"piece ids must lie between 0 and {size - 1}")
+            texts = tokenizer.decode_batch([own.tolist() for own in known], skip_special_tokens=False)
+            yield pd.Series(texts, known.index, dtype=object).reindex(batch.index, fill_value=None)
+
+    return decode(ids)
+
+
 def encode_documents(
     documents: DataFrame, model_path: str, batch_chars: int = 1_000_000, threads: int = 2
 ) -> DataFrame:
