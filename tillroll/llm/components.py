@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import written
+from tillroll.llm.storage import dropped, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = larger.where("a <> m").distinct().withColumnRenamed("m", "b")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         tied = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), "m")
-        edges = written(tied.unionAll(least).distinct().withColumnRenamed("m", "b"), "links")
+        last, edges = edges, written(tied.unionAll(least).distinct().withColumnRenamed("m", "b"), "links")
+        dropped(last)
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == before:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bit_filter, handing_back, text_slices
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import written
+from tillroll.llm.storage import dropped, written
 
 FRAGMENTS = 4
 # Searches for a few partners each before the full search.
@@ -191,7 +191,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
     )
     texts = ["a", "b", "a_text", "b_text", "a_n", "b_n"]
     common, sizes = F.col("common"), F.col("a_n") + F.col("b_n")
-    return (
+    found = (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
         .select(*texts, "fragment", F.size(F.array_intersect("a_grams", "b_grams")).alias("m"))
@@ -203,6 +203,9 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
         .select("a", "b")
         .distinct()
     )
+    found = written(found, "similar-pairs")
+    dropped(cut)
+    return found
 
 
 def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -210,7 +213,8 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Two texts link when their n-gram sets have a Jaccard similarity of at
     least ``percent`` hundredths; ``component_id`` is the smallest doc_id
-    reachable by links. It tells the group, not which of its texts link. Null and empty texts link with nothing. Rows sharing
+    reachable by links. It tells the group, not which of its texts link. Null and
+    empty texts link with nothing. Rows sharing
     a doc_id count as one document with several texts; a row without a doc_id
     links with nothing and has no component.
     """
@@ -280,9 +284,13 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
         closest = F.slice(F.array_sort(met), 1, PARTNERS)
         pairs = pairs.where(possible).groupBy("b").agg(closest.alias("closest"))
         pairs = pairs.select("b", F.explode("closest.a").alias("a"))
-        found = similar_pairs(written(pairs, "gram-pairs"), documents, words, percent)
+        pairs = written(pairs, "gram-pairs")
+        found = similar_pairs(pairs, documents, words, percent)
+        dropped(pairs, placed)
         links = written(links.unionByName(found), "gram-links")
         groups, placed = place(links)
+        dropped(groups)
+    dropped(entries)
 
     # Every other pair that could be similar, between components only.
     left, right = (
@@ -290,7 +298,9 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     across = left.join(right, "gram").where("a < b AND a_component <> b_component")
     across = written(across.where(possible).select("a", "b").distinct(), "gram-pairs")
+    dropped(placed)
     found = similar_pairs(across, documents, words, percent)
+    dropped(across)
     groups = connected_components(links.unionByName(found))
     return sets.join(groups, sets.doc_id == groups.node, "left").select(
         "doc_id",
