@@ -80,3 +80,19 @@ def test_register_joins_see_lines_reduced_per_buyer(spark):
         assert per_buyer_day.search(plan_text(df))
     share_plan = plan_text(summary.category_share_by_territory(spark, tables_dir))
     assert re.search(r"Keys \[2\]: \[customer_key#\d+L, cplb_zw#\d+\]", share_plan)
+
+
+def texts_shuffled_with_orders(df) -> list[str]:
+    """Product and place names in exchanges that carry order keys."""
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+    assert any("sales_order_key#" in columns for columns in carried)
+    return [
+        name
+        for columns in carried
+        if "sales_order_key#" in columns
+        for name in re.findall(r"\w*(?:product_name|zw|chinese_\w+)#", columns)
+    ]
+
+
+def test_the_summary_shuffles_numbers_instead_of_names(spark):
+    assert texts_shuffled_with_orders(summary.product_place_summary(spark, data_dir("sf0.001"))) == []
