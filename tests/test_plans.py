@@ -96,3 +96,7 @@ def texts_shuffled_with_orders(df) -> list[str]:
 
 def test_the_summary_shuffles_numbers_instead_of_names(spark):
     assert texts_shuffled_with_orders(summary.product_place_summary(spark, data_dir("sf0.001"))) == []
+
+
+def test_the_rollup_shuffles_numbers_instead_of_names(spark):
+    assert texts_shuffled_with_orders(summary.summary_rollup_levels(spark, data_dir("sf0.001"))) == []
