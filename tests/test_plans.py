@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillroll.jobs import daily, periods, summary, tables
 from tillroll.plans.daily import daily_sales as daily_sales_plan
+from tillroll.sinks.files import snapshot
 from tillroll.sources.tables import scan_sales_lines
 
 
@@ -100,3 +101,15 @@ def test_the_summary_shuffles_numbers_instead_of_names(spark):
 
 def test_the_rollup_shuffles_numbers_instead_of_names(spark):
     assert texts_shuffled_with_orders(summary.summary_rollup_levels(spark, data_dir("sf0.001"))) == []
+
+
+def test_the_incremental_refresh_shuffles_numbers_instead_of_names(spark, scratch_dir, monkeypatch):
+    found = []
+
+    def looked_at(df, path):
+        found.append(texts_shuffled_with_orders(df))
+        return snapshot(df, path)
+
+    monkeypatch.setattr(summary, "snapshot", looked_at)
+    summary.incremental_summary_refresh(spark, data_dir("sf0.001"), summary_path=f"{scratch_dir}/summary")
+    assert found == [[]]
