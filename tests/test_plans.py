@@ -11,10 +11,11 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.jobs import daily, periods, summary, tables
+from tillroll.jobs import daily, periods, streams, summary, tables
 from tillroll.plans.daily import daily_sales as daily_sales_plan
 from tillroll.sinks.files import snapshot
 from tillroll.sources.tables import scan_sales_lines
+from tillroll.streaming import sales
 
 
 def plan_text(df) -> str:
@@ -113,3 +114,19 @@ def test_the_incremental_refresh_shuffles_numbers_instead_of_names(spark, scratc
     monkeypatch.setattr(summary, "snapshot", looked_at)
     summary.incremental_summary_refresh(spark, data_dir("sf0.001"), summary_path=f"{scratch_dir}/summary")
     assert found == [[]]
+
+
+def test_the_streamed_summary_shuffles_numbers_instead_of_names(spark, monkeypatch):
+    found, record, replace_months = [], sales.record, sales.replace_months
+
+    def looked_at(write):
+        def wrapped(df, *args):
+            found.append(texts_shuffled_with_orders(df))
+            write(df, *args)
+
+        return wrapped
+
+    monkeypatch.setattr(sales, "record", looked_at(record))
+    monkeypatch.setattr(sales, "replace_months", looked_at(replace_months))
+    streams.streaming_product_place_summary(spark, data_dir("sf0.001"))
+    assert found == [[], []]
