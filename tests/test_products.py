@@ -112,3 +112,12 @@ def test_broken_loads_stand_out_and_yearly_events_do_not(spark):
     # The first such event cannot be known as a yearly one.
     want |= {(datetime.date(2019, 11, 11), m, "high") for m in ("line_num", "amount")}
     assert found == want
+
+
+def test_names_are_cleaned_once_per_spelling(spark):
+    lines = scan_sales_lines(spark, data_dir("sf0.001"))
+    known = spark.createDataFrame([("Bike",)], "product_name string")
+    # A plan starts with its last step: lines are counted, then names cleaned.
+    for df in [plans.product_dimension(lines), plans.product_spellings(lines, known)]:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.rindex("regexp_replace") < plan.rindex("Aggregate [english_product_name")

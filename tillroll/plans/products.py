@@ -24,23 +24,28 @@ def _product(name: str) -> Column:
 def product_dimension(lines: DataFrame) -> DataFrame:
     """Each product once, under its most frequent name, subcategory and category.
 
-    Ties go to the first value in code-point order. Lines are counted per
-    value before anything is chosen, so a best-seller is a few rows by then.
+    Ties go to the first value in code-point order. Lines are counted as they
+    are stored before any text is cleaned, so a best-seller is a few rows by then.
     """
-    cleaned = lines.select(
-        "create_date",
+    stored = lines.groupBy("english_product_name", "cpzl_zw", "cplb_zw").agg(
+        F.count("*").alias("n"), F.min("create_date").alias("first"), F.max("create_date").alias("last")
+    )
+    cleaned = stored.select(
+        "n",
+        "first",
+        "last",
         F.col("english_product_name").alias("spelling"),
         clean_product_name("english_product_name").alias("name"),
         trimmed("cpzl_zw").alias("subcategory"),
         trimmed("cplb_zw").alias("category"),
-    ).where("name <> ''")
+    )
     kinds = ["spelling", "name", "subcategory", "category"]
     values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in kinds])
     counted = (
-        cleaned.select("create_date", _product("name").alias("product"), F.inline(values))
+        cleaned.select("n", "first", "last", _product("name").alias("product"), F.inline(values))
         .where("value <> ''")
         .groupBy("product", "kind", "value")
-        .agg(F.count("*").alias("n"), F.min("create_date").alias("first"), F.max("create_date").alias("last"))
+        .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
     def usual(kind: str) -> Column:
@@ -57,6 +62,9 @@ def product_dimension(lines: DataFrame) -> DataFrame:
             F.min("first").alias("first_day"),
             F.max("last").alias("last_day"),
         )
+        # Dropped only here, since Spark would move an earlier filter, with its
+        # cleaning of names, to the single lines.
+        .where("product_name IS NOT NULL")
         .drop("product")
     )
 
@@ -64,10 +72,10 @@ def product_dimension(lines: DataFrame) -> DataFrame:
 def product_spellings(lines: DataFrame, products: DataFrame) -> DataFrame:
     """(english_product_name, product_name): the product of every stored spelling."""
     spellings = lines.select("english_product_name").distinct()
-    spellings = spellings.withColumn("_name", clean_product_name("english_product_name"))
     named = products.select(_product("product_name").alias("_product"), "product_name")
     return (
-        spellings.withColumn("_product", _product("_name"))
+        # Never NULL, so that Spark has no reason to clean the single lines' names.
+        spellings.withColumn("_product", F.coalesce(_product(clean_product_name("english_product_name")), F.lit("")))
         .join(named, "_product")
         .select("english_product_name", "product_name")
     )
