@@ -4,6 +4,8 @@ doubles."""
 
 from __future__ import annotations
 
+import datetime
+import glob
 import os
 
 import pytest
@@ -13,6 +15,7 @@ from tests.compare import assert_same_rows, spark_rows, sql_rows
 from tests.conftest import data_dir
 from tillroll.jobs import stored, summary
 from tillroll.plans import sql_statement
+from tillroll.schemas import CALENDAR_STORED, CUSTOMERS, SALES
 from tillroll.sinks.files import write_marker
 
 
@@ -116,3 +119,30 @@ def test_a_second_incremental_run_starts_from_the_stored_watermark(spark, scratc
     assert first > 0
     assert summary.incremental_summary_refresh(spark, data_dir("odd"), summary_path=path).count() == 0
     assert summary.read_summary(spark, path).count() == first
+
+
+def test_a_backfill_reads_the_lines_once(spark, scratch_dir, monkeypatch):
+    days = [datetime.date(2021, 6, day) for day in range(1, 5)]
+    loaded = datetime.datetime(2021, 6, 9)
+    # Made-up lines, buyers and calendar; the third day has no lines.
+    lines = [(n, days[n % 4], n % 3, "Bike", "s", "c", None, loaded) for n in range(40) if n % 4 != 2]
+    lines = spark.createDataFrame(lines, SALES)
+    customers = spark.createDataFrame([(key, None, "t", "p", f"city {key}") for key in range(3)], CUSTOMERS)
+    calendar = spark.createDataFrame([(str(day), *[0] * 6) for day in days], CALENDAR_STORED)
+    lines.write.parquet(f"{scratch_dir}/ods_sales_orders.parquet")
+    customers.write.parquet(f"{scratch_dir}/ods_customer.parquet")
+    calendar.write.parquet(f"{scratch_dir}/dim_date_df.parquet")
+    want = spark_rows(summary.product_place_summary(spark, scratch_dir))
+
+    def spoil(session, folder, day):
+        # Corrupted on purpose: whatever reads the lines again fails.
+        for name in glob.glob(f"{scratch_dir}/ods_sales_orders.parquet/*.parquet"):
+            with open(name, "wb") as file:
+                file.write(b"no table")
+        write_marker(session, folder, day)
+
+    monkeypatch.setattr(summary, "write_marker", spoil)
+    path = f"{scratch_dir}/summary"
+    df = summary.summary_backfill_resume(spark, scratch_dir, summary_path=path, parallel_passes=1)
+    assert_same_rows(spark_rows(df), want)
+    assert len(want) == 9

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -196,7 +196,8 @@ def summary_backfill_resume(
 ) -> DataFrame:
     """Backfill the stored summary for every calendar day, one day per pass.
 
-    Each pass reads only its day's lines, overwrites its own day partition
+    The lines of the days to do are joined to the register once and stored by
+    day. Each pass reads only its day's part, overwrites its own day partition
     (so an interrupted pass is simply redone) and then records the day as an
     empty marker file in ``progress_path``. On restart, recorded days are
     skipped. Passes are independent Spark jobs, several in flight at once,
@@ -209,19 +210,19 @@ def summary_backfill_resume(
     calendar = scan_calendar(spark, tables_dir)
     done = list_markers(spark, progress_path)
     # One row per calendar day: bounded by the reporting span.
-    days = [r["create_date"].isoformat() for r in calendar.select("create_date").orderBy("create_date").collect()]
-    todo = [d for d in days if d not in done]
-    customers = scan_customers(spark, tables_dir)
-    # Read the table's schema once; each pass adds its own day filter, which
-    # reaches the scan as a pushed-down range.
-    all_lines = scan_sales_lines(spark, tables_dir)
-
-    def one_pass(start: str) -> None:
-        end = _next_day(start)
-        lines = plans.in_day_range(all_lines, start, end)
-        rows = plans.product_place_summary(lines, customers, plans.in_day_range(calendar, start, end), salt_buckets=1)
-        rows.drop("create_date").write.mode("overwrite").parquet(f"{summary_path}/create_date={start}")
-        write_marker(spark, progress_path, start)
+    flags: dict[datetime.date, list[Row]] = {}
+    for row in calendar.orderBy("create_date").collect():
+        flags.setdefault(row["create_date"], []).append(row)
+    todo = [day for day in flags if day.isoformat() not in done]
+    if not todo:
+        return read_summary(spark, summary_path)
+    lines = scan_sales_lines(spark, tables_dir).where(F.col("create_date").isin(todo))
+    by_day = plans.store_pairs_by_day(lines, scan_customers(spark, tables_dir), calendar, f"{run}/pairs")
+
+    def one_pass(day: datetime.date) -> None:
+        rows = plans.summary_of_day(by_day.where(F.col("create_date") == F.lit(day)), flags[day])
+        rows.drop("create_date").write.mode("overwrite").parquet(f"{summary_path}/create_date={day}")
+        write_marker(spark, progress_path, day.isoformat())
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_passes)) as pool:
         list(pool.map(one_pass, todo))
