@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 from tillroll.jobs import lines, products
 from tillroll.plans import products as plans
 from tillroll.plans import unusual
@@ -77,6 +79,15 @@ def test_offers_equal_a_ranking_of_all_products(spark, scratch_dir):
     assert_same_rows(spark_rows(plans.recommend_products(frame, f"{scratch_dir}/ranked")), want)
 
 
+def test_offers_are_chosen_where_the_buyer_is(spark, scratch_dir):
+    bought = [(buyer, f"p{buyer * n % 7}", "k", 1) for buyer in range(9) for n in range(1, 3)]
+    frame = spark.createDataFrame(bought, "customer_key long, english_product_name string, kind string, n long")
+    plan = plan_text(plans.recommend_products(frame.distinct(), f"{scratch_dir}/ranked"))
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert any("own#" in columns for columns in carried)
+    assert not any("customer_key#" in columns and "score#" in columns for columns in carried)
+
+
 def test_offers_hit_later_purchases_about_as_often_as_best_sellers(spark):
     folder, as_of = data_dir("sf0.1"), "2021-06-15"
     sold = scan_sales_lines(spark, folder).where("customer_key IS NOT NULL AND english_product_name IS NOT NULL")
@@ -117,7 +128,9 @@ def test_broken_loads_stand_out_and_yearly_events_do_not(spark):
 def test_names_are_cleaned_once_per_spelling(spark):
     lines = scan_sales_lines(spark, data_dir("sf0.001"))
     known = spark.createDataFrame([("Bike",)], "product_name string")
-    # A plan starts with its last step: lines are counted, then names cleaned.
     for df in [plans.product_dimension(lines), plans.product_spellings(lines, known)]:
         plan = df._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.rindex("regexp_replace") < plan.rindex("Aggregate [english_product_name")
+        # What is done to single lines stands last before their table.
+        lines_only = plan[: plan.index("Relation [sales_order_key")].rpartition("Project [")[2]
+        assert "english_product_name" in lines_only
+        assert "regexp_replace" not in lines_only

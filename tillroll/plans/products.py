@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.places import copied_if_few
 from tillroll.plans.register import WHITE_SPACE, trimmed
 from tillroll.sinks.files import snapshot
 
@@ -100,6 +101,8 @@ def numbered(rows: DataFrame, order: list[Column], path: str) -> DataFrame:
     )
 
 
+# Places looked up per task, so that a task's memory doesn't grow with the table.
+PLACES_PER_TASK = 1_000_000
 # The taste of all buyers weighs as much as this many buyers of the same group.
 PRIOR_BUYERS = 50
 
@@ -126,46 +129,57 @@ def recommend_products(bought: DataFrame, path: str, offers: int = 10) -> DataFr
     grows with the purchases, not with buyers times products.
 
     ``bought`` is read several times: pass a stored table, as
-    ``purchased_products`` gives it. Ranked lists are stored at ``path``.
+    ``purchased_products`` gives it. Ranked lists are stored at ``path``. Products
+    have numbers in the order of their names until the offers are chosen, so
+    that what is kept per buyer is small.
     """
-    tastes = bought.groupBy("customer_key", "kind").agg(F.sum("n").alias("n"), F.count("*").alias("products"))
+    names = numbered(bought.select("english_product_name").distinct(), [F.asc("english_product_name")], f"{path}-names")
+    names = copied_if_few(names.withColumnRenamed("number", "product"))
+    bought = bought.join(names, "english_product_name").drop("english_product_name")
+    tastes = bought.groupBy("customer_key", "kind").agg(F.sum("n").alias("n"), F.collect_list("product").alias("own"))
     buyers = tastes.groupBy("customer_key").agg(
-        F.max_by("kind", F.struct("n", "kind")).alias("taste"), F.sum("products").alias("products")
+        F.max_by("kind", F.struct("n", "kind")).alias("taste"), F.flatten(F.collect_list("own")).alias("own")
     )
-    total = buyers.select(F.count("*")).scalar()
-    overall = bought.groupBy("english_product_name").agg((PRIOR_BUYERS * F.count("*") / total).alias("prior"))
+    total, products = buyers.select(F.count("*"), F.sum(F.size("own"))).first()
+    overall = bought.groupBy("product").agg((PRIOR_BUYERS * F.count("*") / total).alias("prior"))
     groups = (
-        bought.join(buyers, "customer_key")
-        .groupBy("taste", "english_product_name")
+        buyers.select("taste", F.explode("own").alias("product"))
+        .groupBy("taste", "product")
         .agg(F.count("*").alias("own"))
-        .join(overall, "english_product_name")
-        .select("taste", "english_product_name", (F.col("own") + F.col("prior")).alias("score"))
+        .join(overall, "product")
+        .select("taste", "product", (F.col("own") + F.col("prior")).alias("score"))
     )
-    everyone = overall.select(F.lit(None).cast("string").alias("taste"), "english_product_name", F.col("prior"))
+    everyone = overall.select(F.lit(None).cast("string").alias("taste"), "product", F.col("prior"))
     lists = groups.unionAll(everyone)
-    order = [F.asc("taste"), F.desc("score"), F.asc("english_product_name")]
+    order = [F.asc("taste"), F.desc("score"), F.asc("product")]
     lists = numbered(lists, order, path)
+    # Every buyer looks up the same first places, so they go to the buyers' tasks.
+    lists = copied_if_few(lists)
     starts = lists.groupBy("taste").agg(F.min("number").alias("start"))
 
-    wanted = buyers.select(
-        "customer_key", "products", F.explode(F.array("taste", F.lit(None).cast("string"))).alias("taste")
+    # A buyer stays in one task from here on.
+    tasks = 1 + 2 * ((products or 0) + offers * total) // PLACES_PER_TASK
+    wanted = buyers.repartition(tasks, "customer_key").select(
+        "customer_key", "own", F.explode(F.array("taste", F.lit(None).cast("string"))).alias("taste")
     )
-    wanted = wanted.join(starts, wanted["taste"].eqNullSafe(starts["taste"])).select(
+    wanted = wanted.join(F.broadcast(starts), wanted["taste"].eqNullSafe(starts["taste"])).select(
         "customer_key",
+        "own",
         wanted["taste"],
-        F.explode(F.sequence("start", F.col("start") + F.col("products") + (offers - 1))).alias("number"),
+        F.explode(F.sequence("start", F.col("start") + F.size("own") + (offers - 1))).alias("number"),
     )
-    places = lists.select("number", F.col("taste").alias("_taste"), "english_product_name", "score")
+    places = lists.select("number", F.col("taste").alias("_taste"), "product", "score")
     chances = (
         wanted.join(places, "number")
         .where(F.col("taste").eqNullSafe(F.col("_taste")))  # a short list ends before
-        .groupBy("customer_key", "english_product_name")
+        .where(~F.array_contains("own", F.col("product")))
+        .groupBy("customer_key", "product")
         .agg(F.max("score").alias("score"))
-        .join(bought, ["customer_key", "english_product_name"], "left_anti")
     )
-    best = Window.partitionBy("customer_key").orderBy(F.desc("score"), "english_product_name")
+    best = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product")
     return (
         chances.withColumn("product_rank", F.row_number().over(best))
         .where(F.col("product_rank") <= offers)
+        .join(names, "product")
         .select("customer_key", "english_product_name", "product_rank")
     )
