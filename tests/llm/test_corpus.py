@@ -133,6 +133,34 @@ def test_components_equal_those_of_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == component
 
 
+def test_long_texts_with_a_common_half_are_not_compared(spark, monkeypatch):
+    rows = []
+    for pair in range(4):
+        common = prose(100 + pair, 1500)
+        rows += [(2 * pair + i, f"{common} {prose(200 + 2 * pair + i, 1000)}") for i in range(2)]
+    compared, compare = [], gram_join.similar_pairs
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(gram_join, "similar_pairs", counting)
+    found = gram_join.gram_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert all(r["doc_id"] == r["component_id"] for r in found.collect())
+    assert sum(compared) == 0
+
+
+def test_comparing_the_closest_first_gives_the_same_components(spark, monkeypatch):
+    base = prose(300, 120).split()
+    # Each text changes one more word than the one before, so only neighbours link.
+    rows = [(i, " ".join(["new"] * i + base[i:])) for i in range(24)] + [(99, prose(301, 120))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(gram_join, "PARTNER_SEARCHES", 0)
+    monkeypatch.setattr(gram_join, "FEW_CANDIDATES", 0)
+    found = gram_join.gram_components(frame, 4, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(24)} | {99: 99}
+
+
 def test_top_k_equals_all_products(spark):
     draw = np.random.default_rng(5)
     values = draw.integers(-9, 9, (300, 6)).tolist()

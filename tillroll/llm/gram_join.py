@@ -2,14 +2,14 @@
 
 All n-grams stand in one global order, frequent ones last. Two sets that are
 similar enough share some of their first n-grams in that order, which gives
-the candidate pairs. The order is then cut into fragments: each candidate
-pair's overlap is counted fragment by fragment and summed, so no task holds
-a whole long document.
+the candidate pairs. Short marks of each set rule out most pairs that are not
+similar. For the rest the n-grams are cut into fragments: a pair's overlap is
+counted fragment by fragment and summed.
 
 Texts with the same set are one class from the start. A few searches compare
-each class with a few partners only; the full search afterwards leaves out
-pairs already in one component, so a large group of near copies never turns
-into all its pairs. The components are those of comparing every pair; the links
+each class with one partner only; the full search afterwards leaves out pairs
+already in one component and begins with the closest of the others, so a large
+group of near copies is never compared pair by pair. The components are those of comparing every pair; the links
 themselves are not all found, so neither they nor their number can be had.
 """
 
@@ -21,7 +21,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bit_filter, handing_back, text_slices
@@ -29,14 +29,19 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.storage import dropped, written
 
 FRAGMENTS = 4
-# Searches for a few partners each before the full search.
+# Searches for one partner each before the full search.
 PARTNER_SEARCHES = 2
-PARTNERS = 4
+# Partners whose marks are looked at in such a search.
+PARTNERS = 16
+# Candidates a text may have on average for all to be compared at once.
+FEW_CANDIDATES = 8
 # Size of the filter by which tasks pick the documents in candidate pairs.
 FILTER_BITS = 1 << 26
 # N-grams ordered by their frequency; the others count as equally rare. Any
 # choice gives the same result, a better one fewer candidates.
 ORDERED_GRAMS = 100_000
+# Bytes of text whose words a task holds at once.
+SLICE_BYTES = 2_000_000
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -64,16 +69,21 @@ def gram_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return sets
 
 
-def _digest(grams: np.ndarray) -> bytes:
-    return blake2b(grams, digest_size=16).digest()
+def _digest(grams: np.ndarray) -> int:
+    return int.from_bytes(blake2b(grams, digest_size=8).digest(), "little", signed=True)
 
 
 def _marks(grams: np.ndarray) -> np.ndarray:
-    """256 bits, each saying whether an odd number of n-grams falls on it.
+    """Bits, 256 or more and no fewer than n-grams, each saying whether an odd
+    number of n-grams falls on it.
 
-    Two sets differ in at least as many n-grams as their marks in bits.
+    Two sets differ in at least as many n-grams as their marks in bits. Both
+    halves of the marks combined by exclusive or are the marks of half the length.
     """
-    odd = np.bincount(grams & 255, minlength=256).astype(np.uint8) & 1
+    bits = 256
+    while bits < len(grams):
+        bits *= 2
+    odd = np.bincount(grams & (bits - 1), minlength=bits).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
@@ -84,13 +94,21 @@ def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nda
     texts. The driver gets at most ORDERED_GRAMS numbers of each kind.
     """
 
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams[n > 3]), pa.array(n[n > 3])], ["gram", "n"])
+
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 16_000_000):
-            sets = gram_sets(part.column(0).to_pylist(), words)
-            grams, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[n > 3]), pa.array(n[n > 3])], ["gram", "n"]
-            )
+        # Words take far more memory than n-grams, so few texts are split at a time.
+        sets, size = [], 0
+        for part in text_slices(batches, SLICE_BYTES):
+            sets += gram_sets(part.column(0).to_pylist(), words)
+            size += part.column(0).nbytes
+            if size > 16_000_000:
+                yield counted(sets)
+                sets, size = [], 0
+        if sets:
+            yield counted(sets)
 
     rows = (
         documents.select("text")
@@ -106,12 +124,12 @@ def frequent_grams(documents: DataFrame, words: int) -> tuple[np.ndarray, np.nda
 
 
 def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, content, marks, first): size, digest and marks of each
-    text's set, and the first n-grams of it that a similar set must share one of."""
+    """(doc_id, n, text, marks, first): size, digest and marks of each text's
+    set, and the first n-grams of it that a similar set must share one of."""
     grams, counts = frequent_grams(documents, words)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 4_000_000):
+        for part in text_slices(batches, SLICE_BYTES):
             sets = gram_sets(part.column(1).to_pylist(), words)
             first = []
             for own in sets:
@@ -125,18 +143,32 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 [
                     part.column(0),
                     pa.array([len(own) for own in sets], pa.int64()),
-                    pa.array([_digest(own) for own in sets]),
+                    pa.array([_digest(own) for own in sets], pa.int64()),
                     pa.array([_marks(own) for own in sets], pa.list_(pa.int64())),
                     pa.array(first, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "content", "marks", "first"],
+                ["doc_id", "n", "text", "marks", "first"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        handing_back(prefixes), "doc_id long, n long, content binary, marks array<long>, first array<long>"
+        handing_back(prefixes), "doc_id long, n long, text long, marks array<long>, first array<long>"
     )
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bits two marks differ, the longer being halved once if need be."""
+
+    def as_long_as(marks: Column, other: Column) -> Column:
+        half = (F.size(marks) / 2).cast("int")
+        folded = F.zip_with(F.slice(marks, 1, half), F.slice(marks, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(marks) > F.size(other), folded).otherwise(marks)
+
+    a, b = as_long_as(a, b), as_long_as(b, a)
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    total = F.aggregate(bits, F.lit(0), lambda x, y: x + y)
+    return F.when(F.size(a) == F.size(b), total).otherwise(0)
+
+
 def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough.
 
@@ -152,7 +184,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
         bounds = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
         ids, texts = (column.to_pylist() for column in part.columns)
         rows = [
-            (doc_id, int.from_bytes(_digest(own)[:8], "little", signed=True), len(own), number, piece)
+            (doc_id, _digest(own), len(own), number, piece)
             for doc_id, own in zip(ids, gram_sets(texts, words), strict=True)
             for number, piece in enumerate(np.split(own, np.searchsorted(own, bounds)))
             if len(piece)
@@ -171,7 +203,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int, percent: i
             place = batch.column(0).to_numpy()
             found = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
             chosen = batch.select(["doc_id", "text"]).take(pa.array(found))
-            for part in text_slices([chosen], 4_000_000):
+            for part in text_slices([chosen], SLICE_BYTES):
                 yield from cut_sets(part)
 
     cut = (
@@ -220,88 +252,119 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     sets = written(gram_prefixes(documents, words, percent), "gram-prefixes")
     usable = sets.where("n > 0 AND doc_id IS NOT NULL")
-    classes = usable.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    copies = usable.select("content", F.col("doc_id").alias("b")).join(classes, "content")
+    classes = usable.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"))
+    copies = usable.select("text", F.col("doc_id").alias("b")).join(classes.drop("marks"), "text")
     copies = copies.select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
-    own = usable.join(classes, ["content", "doc_id"], "left_semi")
-    own = own.dropDuplicates(["content", "doc_id"])
-    entries = own.select("doc_id", "n", F.posexplode("first").alias("at", "gram"))
+    # Most n-grams occur in one text only. The others are found in one shuffle
+    # of narrow rows, and only they meet the marks.
+    entries = usable.select("text", "n", F.posexplode("first").alias("at", "gram"))
     # Not even a set of the same size could be similar and share it this late.
     leads = F.col("at") <= F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
-    # Most n-grams occur in one document only: narrow rows find the others.
-    met = entries.groupBy("gram").agg(
-        F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.max(leads).alias("leads")
+    same = Window.partitionBy("gram")
+    entries = (
+        entries.select(
+            "*",
+            F.min("text").over(same).alias("x"),
+            F.max("text").over(same).alias("y"),
+            F.max(leads).over(same).alias("leads"),
+        )
+        .where("x <> y AND leads")
+        .select("gram", "text", "n", "at")
+        .distinct()
     )
-    entries = entries.join(met.where("x <> y AND leads").select("gram"), "gram")
-    marks = own.groupBy("doc_id", "n").agg(F.collect_set("marks").alias("marks"))
-    entries = entries.join(marks, ["doc_id", "n"]).withColumn("marks", F.explode("marks"))
     entries = written(entries, "shared-grams")
+    marks = written(classes.join(entries.select("text").distinct(), "text"), "gram-marks")
 
-    # A pair's first common n-gram leaves room for enough others in both sets,
-    # and their marks don't differ in more places than the sets may.
+    # A pair's first common n-gram leaves room for enough others in both sets.
     size = F.col("a_n") + F.col("b_n")
     need = F.ceil(F.lit(percent) * size / (100 + percent))
-    differing = sum(
-        (F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(4)),
-        F.lit(0),
-    )
     possible = (F.col("a_at") <= F.col("a_n") - need) & (F.col("b_at") <= F.col("b_n") - need)
-    possible &= differing <= size - 2 * need
+    columns = ("text", "n", "at", "component")
 
-    columns = ("doc_id", "n", "marks", "at", "component")
-
-    def names_of(side: str) -> list[str]:
-        return [side, *(f"{side}_{name}" for name in columns[1:])]
+    def sided(side: str) -> list[str]:
+        return [f"{side}_{name}" for name in columns]
 
     def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The components so far, and the n-grams that several of them have."""
         groups = connected_components(links)
-        placed = entries.join(groups, entries.doc_id == groups.node, "left").select(
-            "gram", *columns[:-1], F.coalesce("component", "doc_id").alias("component")
-        )
-        met = placed.groupBy("gram").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size")
+        own = marks.join(groups, marks.doc_id == groups.node, "left")
+        placed = entries.join(own.select("text", F.coalesce("component", "doc_id").alias("component")), "text")
+        same = Window.partitionBy("gram")
+        placed = placed.select(
+            "gram",
+            *columns,
+            F.count("*").over(same).alias("size"),
+            F.min("component").over(same).alias("x"),
+            F.max("component").over(same).alias("y"),
         )
-        return groups, written(placed.join(met.where("x <> y").drop("x", "y"), "gram"), "mixed")
+        return groups, written(placed.where("x <> y").drop("x", "y"), "mixed")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """(a, b, b_text, differing): the documents of those pairs of texts whose
+        marks don't differ in more places than the sets may."""
+        for side in ("a", "b"):
+            own = marks.toDF(f"{side}_text", side, f"{side}_marks")
+            pairs = pairs.join(own, f"{side}_text")
+        pairs = pairs.withColumn("differing", _differing(F.col("a_marks"), F.col("b_marks")))
+        return pairs.where(F.col("differing") <= size - 2 * need).select("a", "b", "b_text", "differing")
 
     links = written(copies, "gram-links")
     groups, placed = place(links)
     for search in range(PARTNER_SEARCHES):
-        # Every document meets one other per n-gram: first the one whose
-        # n-grams are most common, which the others are copies of, later any.
+        # Every text meets one other per n-gram: first the one whose n-grams
+        # are most common, which the others are copies of, later any.
         if search:
-            ranked = placed.withColumn("rank", F.xxhash64("doc_id", "gram", F.lit(search)))
+            ranked = placed.withColumn("rank", F.xxhash64("text", "gram", F.lit(search)))
         else:
-            ranks = placed.groupBy("doc_id", "n").agg(F.avg("size").alias("rank"))
-            ranked = placed.join(ranks, ["doc_id", "n"])
-        best = F.max_by(F.struct(*columns), F.struct("rank", -F.col("doc_id")))
+            ranks = placed.groupBy("text").agg(F.avg("size").alias("rank"))
+            ranked = placed.join(ranks, "text")
+        best = F.max_by(F.struct(*columns), F.struct("rank", "text"))
         hubs = ranked.groupBy("gram").agg(best.alias("hub"))
         pairs = placed.join(hubs, "gram").where("component <> hub.component")
-        pairs = pairs.select("hub.*", *columns).toDF(*names_of("a"), *names_of("b"))
-        # At most one per n-gram of b, so the set is never large.
-        met = F.collect_set(F.struct(differing.alias("differing"), "a"))
-        closest = F.slice(F.array_sort(met), 1, PARTNERS)
-        pairs = pairs.where(possible).groupBy("b").agg(closest.alias("closest"))
-        pairs = pairs.select("b", F.explode("closest.a").alias("a"))
-        pairs = written(pairs, "gram-pairs")
+        pairs = pairs.select("hub.*", *columns).toDF(*sided("a"), *sided("b")).where(possible)
+        # Of these the few with most n-grams in common, and of them the closest.
+        pairs = pairs.groupBy("a_text", "b_text", "a_n", "b_n").agg(F.count("*").alias("met"))
+        met = F.collect_list(F.struct(-F.col("met"), "a_text", "a_n"))
+        pairs = pairs.groupBy("b_text", "b_n").agg(F.slice(F.array_sort(met), 1, PARTNERS).alias("best"))
+        pairs = close(pairs.select("b_text", "b_n", F.inline("best")))
+        closest = F.min_by(F.struct("a", "b"), F.struct("differing", "a")).alias("pair")
+        pairs = written(pairs.groupBy("b_text").agg(closest).select("pair.*"), "gram-pairs")
         found = similar_pairs(pairs, documents, words, percent)
         dropped(pairs, placed)
         links = written(links.unionByName(found), "gram-links")
         groups, placed = place(links)
         dropped(groups)
-    dropped(entries)
 
     # Every other pair that could be similar, between components only.
-    left, right = (
-        placed.select("gram", *columns).toDF("gram", *names_of(side)) for side in ("a", "b")
-    )
-    across = left.join(right, "gram").where("a < b AND a_component <> b_component")
-    across = written(across.where(possible).select("a", "b").distinct(), "gram-pairs")
-    dropped(placed)
-    found = similar_pairs(across, documents, words, percent)
+    left, right = (placed.select("gram", *columns).toDF("gram", *sided(side)) for side in ("a", "b"))
+    across = left.join(right, "gram").where("a_text < b_text AND a_component <> b_component")
+    across = across.where(possible).select("a_text", "b_text", "a_n", "b_n").distinct()
+    across = written(close(across).select("a", "b", "differing").distinct(), "gram-pairs")
+    dropped(placed, entries, marks)
+    # Where texts have many candidates, the closest come first, since their links
+    # put most of the others into one component.
+    closest = 1
+    while True:
+        size, texts = across.agg(F.count("*"), F.countDistinct("b")).first()
+        rank = F.row_number().over(Window.partitionBy("b").orderBy("differing", "a"))
+        ranked = across.withColumn("rank", rank)
+        if size <= FEW_CANDIDATES * texts:
+            closest = size
+        found = similar_pairs(ranked.where(F.col("rank") <= closest), documents, words, percent)
+        links = links.unionByName(found)
+        groups = connected_components(links)
+        if closest >= size:
+            break
+        rest = ranked.where(F.col("rank") > closest).drop("rank")
+        for side in ("a", "b"):
+            own = groups.toDF(side, f"{side}_component")
+            rest = rest.join(own, side, "left")
+        apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
+        last, across = across, written(rest.where(apart).select("a", "b", "differing"), "gram-pairs")
+        dropped(last, groups)
+        closest *= 4
     dropped(across)
-    groups = connected_components(links.unionByName(found))
     return sets.join(groups, sets.doc_id == groups.node, "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
