@@ -121,6 +121,29 @@ def test_a_second_incremental_run_starts_from_the_stored_watermark(spark, scratc
     assert summary.read_summary(spark, path).count() == first
 
 
+@pytest.mark.parametrize("part", [1_000_000, 20])
+def test_incremental_refresh_keeps_the_rows_of_a_day_together(spark, scratch_dir, monkeypatch, part):
+    days = [datetime.date(2021, 6, day) for day in (1, 2)]
+    loaded = datetime.datetime(2021, 6, 9)
+    # Made-up lines, buyers and calendar.
+    lines = [(n // 3, days[n % 2], n % 5, f"Bike {n % 40}", "s", "c", None, loaded) for n in range(200)]
+    customers = [(key, None, "t", "p", f"city {key}") for key in range(5)]
+    spark.createDataFrame(lines, SALES).write.parquet(f"{scratch_dir}/ods_sales_orders.parquet")
+    spark.createDataFrame(customers, CUSTOMERS).write.parquet(f"{scratch_dir}/ods_customer.parquet")
+    calendar = spark.createDataFrame([(str(day), *[0] * 6) for day in days], CALENDAR_STORED)
+    calendar.write.parquet(f"{scratch_dir}/dim_date_df.parquet")
+    monkeypatch.setattr(summary.plans, "PAIRS_PER_PART", part, raising=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = summary.incremental_summary_refresh(spark, scratch_dir, summary_path=f"{scratch_dir}/summary")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows(spark_rows(rows), spark_rows(summary.product_place_summary(spark, scratch_dir)))
+    for day in days:
+        files = glob.glob(f"{scratch_dir}/summary/create_date={day}/*.parquet")
+        assert 1 <= len(files) <= -(-100 // part)
+
+
 def test_a_backfill_reads_the_lines_once(spark, scratch_dir, monkeypatch):
     days = [datetime.date(2021, 6, day) for day in range(1, 5)]
     loaded = datetime.datetime(2021, 6, 9)

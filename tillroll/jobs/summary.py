@@ -179,7 +179,7 @@ def incremental_summary_refresh(
     days = [row["create_date"] for row in touched.select("create_date").distinct().collect()]
     touched = F.broadcast(touched)
     lines = orders.select(*[c for c in orders.columns if c != "loaded_at"]).join(touched, "create_date", "left_semi")
-    rows = plans.product_place_summary(lines, scan_customers(spark, tables_dir), calendar)
+    rows = plans.product_place_summary_by_day(lines, scan_customers(spark, tables_dir), calendar)
     columns = [*[c for c in SUMMARY_COLUMNS if c != "create_date"], "create_date"]
     staged = snapshot(rows.select(columns), f"{run}/staging")
     overwrite_days(staged, summary_path, F.col("create_date").isin(days))
