@@ -18,6 +18,7 @@ from tests.conftest import data_dir
 from tillroll.llm import (
     benchmark_leaks,
     chat_format,
+    components,
     gram_join,
     language_model,
     learning,
@@ -161,6 +162,15 @@ def test_comparing_the_closest_first_gives_the_same_components(spark, monkeypatc
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(24)} | {99: 99}
 
 
+def test_links_that_form_stars_need_no_rounds(spark, monkeypatch):
+    tables, write = [], components.written
+    monkeypatch.setattr(components, "written", lambda frame, name: tables.append(name) or write(frame, name))
+    links = spark.createDataFrame([(1, 2), (3, 1), (5, 9), (7, 7)], "a long, b long")
+    found = components.connected_components(links).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (5, 5), (9, 5)]
+    assert len(tables) == 1
+
+
 def test_top_k_equals_all_products(spark):
     draw = np.random.default_rng(5)
     values = draw.integers(-9, 9, (300, 6)).tolist()

@@ -6,11 +6,13 @@ the candidate pairs. Short marks of each set rule out most pairs that are not
 similar. For the rest the n-grams are cut into fragments: a pair's overlap is
 counted fragment by fragment and summed.
 
-Texts with the same set are one class from the start. A few searches compare
-each class with one partner only; the full search afterwards leaves out pairs
-already in one component and begins with the closest of the others, so a large
-group of near copies is never compared pair by pair. The components are those of comparing every pair; the links
-themselves are not all found, so neither they nor their number can be had.
+Texts with the same set are one class from the start. First each class meets
+only a few random others that share an n-gram with it, and is compared with the
+closest of them, which ties most of a large group of near copies together. The
+full search afterwards leaves out pairs already in one component and begins with
+the closest of the others, so such a group is never compared pair by pair. The
+components are those of comparing every pair; the links themselves are not all
+found, so neither they nor their number can be had.
 """
 
 from __future__ import annotations
@@ -29,10 +31,11 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.storage import dropped, written
 
 FRAGMENTS = 4
-# Searches for one partner each before the full search.
-PARTNER_SEARCHES = 2
-# Partners whose marks are looked at in such a search.
-PARTNERS = 16
+# Searches among random others before the full search.
+PARTNER_SEARCHES = 1
+# The closest of those others that a text is compared with. With one each, a
+# group of near copies would fall into several components.
+PARTNERS = 2
 # Candidates a text may have on average for all to be compared at once.
 FEW_CANDIDATES = 8
 # Size of the filter by which tasks pick the documents in candidate pairs.
@@ -74,14 +77,14 @@ def _digest(grams: np.ndarray) -> int:
 
 
 def _marks(grams: np.ndarray) -> np.ndarray:
-    """Bits, 256 or more and no fewer than n-grams, each saying whether an odd
-    number of n-grams falls on it.
+    """Bits, 512 or more and at least twice as many as n-grams, each saying
+    whether an odd number of n-grams falls on it.
 
     Two sets differ in at least as many n-grams as their marks in bits. Both
     halves of the marks combined by exclusive or are the marks of half the length.
     """
-    bits = 256
-    while bits < len(grams):
+    bits = 512
+    while bits < 2 * len(grams):
         bits *= 2
     odd = np.bincount(grams & (bits - 1), minlength=bits).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
@@ -285,62 +288,47 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
     def sided(side: str) -> list[str]:
         return [f"{side}_{name}" for name in columns]
 
-    def place(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The components so far, and the n-grams that several of them have."""
-        groups = connected_components(links)
-        own = marks.join(groups, marks.doc_id == groups.node, "left")
-        placed = entries.join(own.select("text", F.coalesce("component", "doc_id").alias("component")), "text")
-        same = Window.partitionBy("gram")
-        placed = placed.select(
-            "gram",
-            *columns,
-            F.count("*").over(same).alias("size"),
-            F.min("component").over(same).alias("x"),
-            F.max("component").over(same).alias("y"),
-        )
-        return groups, written(placed.where("x <> y").drop("x", "y"), "mixed")
-
     def close(pairs: DataFrame) -> DataFrame:
-        """(a, b, b_text, differing): the documents of those pairs of texts whose
-        marks don't differ in more places than the sets may."""
+        """(a, b, differing): the documents of those pairs of texts whose marks
+        don't differ in more places than the sets may."""
+        pairs = pairs.where(possible).select("a_text", "b_text", "a_n", "b_n").distinct()
         for side in ("a", "b"):
             own = marks.toDF(f"{side}_text", side, f"{side}_marks")
             pairs = pairs.join(own, f"{side}_text")
         pairs = pairs.withColumn("differing", _differing(F.col("a_marks"), F.col("b_marks")))
-        return pairs.where(F.col("differing") <= size - 2 * need).select("a", "b", "b_text", "differing")
+        return pairs.where(F.col("differing") <= size - 2 * need).select("a", "b", "differing")
 
     links = written(copies, "gram-links")
-    groups, placed = place(links)
+    own = marks.select("text", F.col("doc_id").alias("component"))
+    placed = written(entries.join(own, "text").select("gram", *columns), "mixed")
     for search in range(PARTNER_SEARCHES):
-        # Every text meets one other per n-gram: first the one whose n-grams
-        # are most common, which the others are copies of, later any.
-        if search:
-            ranked = placed.withColumn("rank", F.xxhash64("text", "gram", F.lit(search)))
-        else:
-            ranks = placed.groupBy("text").agg(F.avg("size").alias("rank"))
-            ranked = placed.join(ranks, "text")
-        best = F.max_by(F.struct(*columns), F.struct("rank", "text"))
-        hubs = ranked.groupBy("gram").agg(best.alias("hub"))
-        pairs = placed.join(hubs, "gram").where("component <> hub.component")
-        pairs = pairs.select("hub.*", *columns).toDF(*sided("a"), *sided("b")).where(possible)
-        # Of these the few with most n-grams in common, and of them the closest.
-        pairs = pairs.groupBy("a_text", "b_text", "a_n", "b_n").agg(F.count("*").alias("met"))
-        met = F.collect_list(F.struct(-F.col("met"), "a_text", "a_n"))
-        pairs = pairs.groupBy("b_text", "b_n").agg(F.slice(F.array_sort(met), 1, PARTNERS).alias("best"))
-        pairs = close(pairs.select("b_text", "b_n", F.inline("best")))
-        closest = F.min_by(F.struct("a", "b"), F.struct("differing", "a")).alias("pair")
-        pairs = written(pairs.groupBy("b_text").agg(closest).select("pair.*"), "gram-pairs")
-        found = similar_pairs(pairs, documents, words, percent)
-        dropped(pairs, placed)
-        links = written(links.unionByName(found), "gram-links")
-        groups, placed = place(links)
-        dropped(groups)
+        # The texts of each n-gram stand in a random order, in which neighbours meet.
+        order = Window.partitionBy("gram").orderBy(F.xxhash64("text", "gram", F.lit(search)), "text")
+        pairs = placed.select(F.lag(F.struct(*columns)).over(order).alias("other"), *columns)
+        pairs = pairs.where("component <> other.component").select("other.*", *columns)
+        pairs = written(close(pairs.toDF(*sided("a"), *sided("b"))), "gram-pairs")
+        both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "differing"))
+        rank = F.row_number().over(Window.partitionBy("b").orderBy("differing", "a"))
+        closest = both.withColumn("rank", rank).where(F.col("rank") <= PARTNERS)
+        closest = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        found = similar_pairs(closest, documents, words, percent)
+        last, groups = links, connected_components(links.unionByName(found))
+        dropped(pairs, placed, last, found)
+        # From now on only n-grams that several components have.
+        own = marks.join(groups, marks.doc_id == groups.node, "left")
+        own = own.select("text", F.coalesce("component", "doc_id").alias("component"))
+        same = Window.partitionBy("gram")
+        placed = entries.join(own, "text").select(
+            "gram", *columns, F.min("component").over(same).alias("x"), F.max("component").over(same).alias("y")
+        )
+        placed = written(placed.where("x <> y").drop("x", "y"), "mixed")
+        # The components stand for all links found so far.
+        links = groups.toDF("a", "b")
 
     # Every other pair that could be similar, between components only.
     left, right = (placed.select("gram", *columns).toDF("gram", *sided(side)) for side in ("a", "b"))
     across = left.join(right, "gram").where("a_text < b_text AND a_component <> b_component")
-    across = across.where(possible).select("a_text", "b_text", "a_n", "b_n").distinct()
-    across = written(close(across).select("a", "b", "differing").distinct(), "gram-pairs")
+    across = written(close(across).distinct(), "gram-pairs")
     dropped(placed, entries, marks)
     # Where texts have many candidates, the closest come first, since their links
     # put most of the others into one component.
@@ -352,8 +340,9 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
         if size <= FEW_CANDIDATES * texts:
             closest = size
         found = similar_pairs(ranked.where(F.col("rank") <= closest), documents, words, percent)
-        links = links.unionByName(found)
-        groups = connected_components(links)
+        last, groups = links, connected_components(links.unionByName(found))
+        dropped(last, found)
+        links = groups.toDF("a", "b")
         if closest >= size:
             break
         rest = ranked.where(F.col("rank") > closest).drop("rank")
@@ -362,7 +351,7 @@ def gram_components(documents: DataFrame, words: int = 5, percent: int = 80) ->
             rest = rest.join(own, side, "left")
         apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
         last, across = across, written(rest.where(apart).select("a", "b", "differing"), "gram-pairs")
-        dropped(last, groups)
+        dropped(last)
         closest *= 4
     dropped(across)
     return sets.join(groups, sets.doc_id == groups.node, "left").select(
