@@ -82,6 +82,20 @@ def test_ids_of_whole_texts_equal_the_original_and_decode_again(spark):
     assert none.select(sentence_pieces.decode_ids(F.col("ids"), path)).distinct().collect() == [(None,)]
 
 
+def test_workers_keep_no_words_after_encoding(spark):
+    path = sentence_pieces.default_model_path()
+    frame = spark.createDataFrame([(i, prose(i, 50)) for i in range(40)], "doc_id long, text string")
+    assert sentence_pieces.encode_documents(frame, path).where("parity").count() == 40
+    with open(path, "rb") as file:
+        content = file.read()
+
+    def kept(batches):
+        for batch in batches:
+            yield batch.assign(id=len(sentence_pieces._encoder(content).known))
+
+    assert spark.range(0, 16, 1, 16).mapInPandas(kept, "id long").agg(F.max("id")).first()[0] == 0
+
+
 def test_disguised_insults_count_and_harmless_phrases_do_not():
     model = toxicity.ToxicityModel({"trash": 3.0, "dolt": 3.0, "oaf ": 3.0})
     insults = ["trash cannot", "dölt", "do\u200blt", "d0lt", "you oaf", "DOLTS"]

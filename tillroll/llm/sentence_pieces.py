@@ -219,7 +219,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> WordEncoder:
-    """One encoder per Python worker, so its tasks share the known words."""
+    """One encoder per Python worker; its known words last for a task."""
     return WordEncoder(content)
 
 
@@ -264,15 +264,19 @@ def encode_documents(
         # Read when the library starts its threads; by default it takes all cores.
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         encoder = _encoder(content)
-        for part in text_slices(batches, batch_chars):
-            texts = [text or "" for text in part.column(1).to_pylist()]
-            ids, same, parity = encoder.encode(texts)
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), lists, pa.array(same), pa.array(parity)],
-                ["doc_id", "ids", "round_trip", "parity"],
-            )
+        try:
+            for part in text_slices(batches, batch_chars):
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                ids, same, parity = encoder.encode(texts)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), lists, pa.array(same), pa.array(parity)],
+                    ["doc_id", "ids", "round_trip", "parity"],
+                )
+        finally:
+            # The worker lives on and may run other stages, which need the memory.
+            encoder.known.clear()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         handing_back(encode), "doc_id long, ids array<int>, round_trip boolean, parity boolean"
