@@ -89,6 +89,29 @@ def test_summary_of_the_reporting_day(spark, listings, tourer):
     assert_same_rows(spark_rows(today), want)
 
 
+def test_rollup_levels_of_a_shared_order_a_repeated_line_and_an_unknown_buyer(spark):
+    lines = [
+        (1, AS_OF, 1, TOURER, 100), (1, AS_OF, 1, TOURER, 100), (1, AS_OF, 2, TOURER, 50), (1, AS_OF, 1, VISOR, 10),
+        (2, AS_OF, None, TOURER, None),
+    ]
+    listings = [*PLACES, (1, "华东", "浙江", "宁波"), (None, "华东", "浙江", "宁波")]
+    got = summary.summary_rollup_levels(sales(spark, lines), customers(spark, listings), calendar(spark))
+    bikes, accessories = [("Bikes", None, None, 2, 2, 450)], [("Accessories", None, None, 1, 1, 20)]
+    by_territory = [
+        ("Bikes", "华东", None, 2, 1, 400), ("Bikes", "华南", None, 1, 1, 50), ("Accessories", "华东", None, 1, 1, 20),
+    ]
+    by_city = [
+        ("Bikes", "华东", "杭州", 1, 1, 200), ("Bikes", "华东", "宁波", 2, 1, 200), ("Bikes", "华南", "深圳", 1, 1, 50),
+        ("Accessories", "华东", "杭州", 1, 1, 10), ("Accessories", "华东", "宁波", 1, 1, 10),
+    ]
+    levels = [[(None, None, None, 2, 2, 470)], *[bikes + accessories] * 3, by_territory, by_territory, by_city]
+    columns = ["cplb_zw", "chinese_territory", "chinese_city", "order_num", "customer_num", "sum_amount"]
+    want = [(level, *row) for level, rows in enumerate(levels, 1) for row in rows]
+    assert_same_rows(spark_rows(got.select("rollup_level", *columns)), want)
+    empty = summary.summary_rollup_levels(sales(spark, []), customers(spark), calendar(spark))
+    assert spark_rows(empty) == []
+
+
 def test_calendar_check_finds_each_kind_of_fault(spark):
     days = calendar_plans.calendar_flags(spark, "2020-05-10", AS_OF).withColumn("create_date", F.col("create_date").cast("string"))
     faulty = (

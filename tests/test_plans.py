@@ -104,6 +104,13 @@ def test_the_rollup_shuffles_numbers_instead_of_names(spark):
     assert texts_shuffled_with_orders(summary.summary_rollup_levels(spark, data_dir("sf0.001"))) == []
 
 
+def test_the_rollup_completes_the_levels_below_the_product_without_a_shuffle(spark):
+    plan = plan_text(summary.summary_rollup_levels(spark, data_dir("sf0.001")))
+    dealt_by = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    by_level = [re.findall(r"([a-z_]+)#", keys) for keys in dealt_by if "rollup_level#" in keys]
+    assert by_level == [["rollup_level", "create_date", "product"]]
+
+
 def test_the_incremental_refresh_shuffles_numbers_instead_of_names(spark, scratch_dir, monkeypatch):
     found = []
 
