@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tillroll.plans import calendar as calendar_plans
-from tillroll.plans import daily, periods, quality, register, stored, summary
-from tillroll.schemas import CUSTOMERS, DAILY_REPORT_STORED, SALES, SUMMARY_KEYS
+from tillroll.plans import daily, markets, periods, quality, register, stored, summary
+from tillroll.schemas import CUSTOMER_PLACES, CUSTOMERS, DAILY_REPORT_STORED, SALES, SUMMARY_KEYS
 
 D = datetime.date
 START, AS_OF = "2019-01-01", "2020-05-15"
@@ -89,6 +89,27 @@ def test_summary_of_the_reporting_day(spark, listings, tourer):
     assert_same_rows(spark_rows(today), want)
 
 
+def test_sales_by_place_follow_moves_and_keep_lines_without_a_place(spark):
+    hangzhou, unnamed = ("华东", "浙江", "杭州"), (None, None, None)
+    places = [
+        (1, 1, None, *hangzhou), (2, 1, D(2020, 5, 10), "华南", "广东", "深圳"), (3, 1, D(2020, 5, 10), "华北", "河北", None),
+        (4, 2, D(2020, 5, 15), *unnamed), (5, 2, D(2020, 1, 1), *hangzhou), (6, None, None, *hangzhou),
+        (7, 3, D(2020, 5, 16), *hangzhou),
+    ]
+    lines = [
+        (1, "2020-05-09", 1, TOURER, 5), (2, "2020-05-09", 2, TOURER, 6), (3, AS_OF, 1, TOURER, 1),
+        (3, AS_OF, 1, TOURER, 1), (4, AS_OF, 1, VISOR, None), (5, AS_OF, 2, TOURER, 7), (5, AS_OF, 3, TOURER, 8),
+        (5, AS_OF, None, TOURER, 9), (6, "2020-05-16", 1, TOURER, 1), (7, None, 1, TOURER, 1),
+    ]
+    listed = spark.createDataFrame(places, CUSTOMER_PLACES)
+    got = markets.sales_by_place_at_order_day(sales(spark, lines), listed, calendar(spark))
+    today = D.fromisoformat(AS_OF)
+    want = [(D(2020, 5, 9), *hangzhou, 2, 2, 11), (today, "华北", "河北", None, 2, 1, 2), (today, *unnamed, 1, 2, 24)]
+    assert_same_rows(spark_rows(got), want)
+    nowhere = markets.sales_by_place_at_order_day(sales(spark, lines[:2]), listed.limit(0), calendar(spark))
+    assert_same_rows(spark_rows(nowhere), [(D(2020, 5, 9), *unnamed, 2, 2, 11)])
+
+
 def test_rollup_levels_of_a_shared_order_a_repeated_line_and_an_unknown_buyer(spark):
     lines = [
         (1, AS_OF, 1, TOURER, 100), (1, AS_OF, 1, TOURER, 100), (1, AS_OF, 2, TOURER, 50), (1, AS_OF, 1, VISOR, 10),

@@ -100,6 +100,10 @@ def test_the_summary_shuffles_numbers_instead_of_names(spark):
     assert texts_shuffled_with_orders(summary.product_place_summary(spark, data_dir("sf0.001"))) == []
 
 
+def test_sales_by_place_shuffle_numbers_instead_of_names(spark):
+    assert texts_shuffled_with_orders(summary.sales_by_place_at_order_day(spark, data_dir("sf0.001"))) == []
+
+
 def test_the_rollup_shuffles_numbers_instead_of_names(spark):
     assert texts_shuffled_with_orders(summary.summary_rollup_levels(spark, data_dir("sf0.001"))) == []
 

sales_by_place_at_order_day: look places up by period and sum by number

Symptom: The report spilled to disk when tasks had little memory.
Evidence: Counting orders and buyers apart doubled the rows of the largest shuffle, each row carried three place names, and every buyer's day met all earlier places of the buyer, to be sorted again.
Fix: Give each place the period in which it holds, so that a buyer's day meets one place; count a buyer at their first order of the day, so that one row per order is enough; shuffle a number instead of the names.
Effect: at 1 GB of input CPU 1089 -> 971 s, shuffle 5.57 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.14 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 5764 -> 3621 s, shuffle 34.04 -> 27.43 GB, spill 0.49 -> 0.00 GB, read 5.19 -> 6.83 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 1091 -> 570 MB; with hot keys, at 1 GB of input CPU 1196 -> 971 s, shuffle 5.53 -> 4.60 GB, spill 0.03 -> 0.00 GB, read 0.84 -> 1.11 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 973 -> 570 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money, revenue_total, safe_ratio
+from tillroll.operators.places import numbered_texts
 from tillroll.schemas import PLACE_COLUMNS
 
 PRIOR_YEAR_DAYS = 365
@@ -224,29 +225,51 @@ def sales_by_place_at_order_day(lines: DataFrame, places: DataFrame, calendar: D
     without a buyer, have NULL places, so a day's revenue adds up to the daily
     report's.
 
-    The place is looked up once per buyer and day. Lines meet it by buyer and
-    day, so the wholesale account's lines spread over its order days.
+    The place is looked up once per buyer and day, among the periods between the
+    dates of a customer's places, of which one at most holds a day. Lines meet it
+    by buyer and day, so the wholesale account's lines spread over its order days.
+    As a buyer has one place a day, they count at their first order of the day,
+    and buyers add up over orders. Numbers stand for the names of places until
+    all is summed.
     """
     dated = lines.join(F.broadcast(calendar.select("create_date").distinct()), "create_date", "left_semi")
     order_lines = dated.groupBy("create_date", "customer_key", "sales_order_key").agg(
         F.sum("unit_price").alias("_amount")
     )
-    buyer_days = dated.where(F.col("customer_key").isNotNull()).select("customer_key", "create_date").distinct()
-    start = F.coalesce("valid_from", F.lit("0001-01-01").cast("date"))
-    listed = places.select("customer_key", start.alias("_from"), "listing_id", F.struct(*PLACE_COLUMNS).alias("_place"))
-    held = (
-        buyer_days.join(listed, "customer_key")
-        .where(F.col("_from") <= F.col("create_date"))
+    buyer_days = (
+        dated.where(F.col("customer_key").isNotNull())
         .groupBy("customer_key", "create_date")
-        .agg(F.max_by("_place", F.struct("_from", "listing_id")).alias("_place"))
+        .agg(F.min("sales_order_key").alias("_first_order"))
+    )
+    listed = places.where(F.col("customer_key").isNotNull()).select(
+        F.col("customer_key").alias("_ckey"),
+        F.coalesce("valid_from", F.lit("0001-01-01").cast("date")).alias("_from"),
+        "listing_id",
+        F.coalesce(*PLACE_COLUMNS).isNotNull().alias("_has_name"),
+        F.struct(*PLACE_COLUMNS).alias("_names"),
+    )
+    listed, names = numbered_texts(listed, ["_names"], "place")
+    until = F.lead("_from").over(Window.partitionBy("_ckey").orderBy("_from", "listing_id"))
+    # A place without any name counts as none.
+    place = F.when(F.col("_has_name"), F.col("place")).alias("place")
+    periods = listed.select("_ckey", "_from", until.alias("_until"), place)
+    lived_there = (
+        (F.col("customer_key") == F.col("_ckey"))
+        & (F.col("_from") <= F.col("create_date"))
+        & (F.col("_until").isNull() | (F.col("create_date") < F.col("_until")))
     )
+    held = buyer_days.join(periods, lived_there, "left").select("customer_key", "create_date", "_first_order", "place")
+    new_buyer = F.col("customer_key").isNotNull() & F.col("sales_order_key").eqNullSafe(F.col("_first_order"))
     return (
         order_lines.join(held, ["customer_key", "create_date"], "left")
-        .select("*", *[F.col("_place")[name].alias(name) for name in PLACE_COLUMNS])
-        .groupBy("create_date", *PLACE_COLUMNS)
+        .groupBy("create_date", "place", "sales_order_key")
+        .agg(F.count_if(new_buyer).alias("_buyers"), revenue_total("_amount").alias("_amount"))
+        .groupBy("create_date", "place")
         .agg(
-            F.count_distinct("sales_order_key").alias("order_num"),
-            F.count_distinct("customer_key").alias("customer_num"),
-            money(revenue_total("_amount")).alias("sum_amount"),
+            F.count("sales_order_key").alias("order_num"),
+            F.sum("_buyers").alias("customer_num"),
+            money(F.sum("_amount")).alias("sum_amount"),
         )
+        .join(names, "place", "left")
+        .select("create_date", "_names.*", "order_num", "customer_num", "sum_amount")
     )
